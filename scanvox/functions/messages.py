@@ -72,7 +72,8 @@ def parse_object(value: Column) -> tuple[Column, Column]:
     return text, F.when(v.isNotNull() & one_value & is_object, v)
 
 
-def _field(v: Column, key: str) -> Column:
+def field(v: Column, key: str) -> Column:
+    """Field ``key`` of a parsed object as a variant; null when absent."""
     path = f"$.{key}" if key.isidentifier() else f"$['{key}']"
     return F.try_variant_get(v, path, "variant")
 
@@ -81,6 +82,11 @@ def _kind(f: Column) -> Column:
     return F.schema_of_variant(f)
 
 
+def is_number(f: Column) -> Column:
+    """True when a variant field holds a JSON number."""
+    return _is_numeric(_kind(f))
+
+
 def _is_numeric(kind: Column) -> Column:
     return kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
 
@@ -150,13 +156,13 @@ class MessageFields:
     def __init__(self, value: Column, rules: R.Rules = R.DEFAULT_RULES):
         self.text, self.variant = parse_object(value)
         v = self.variant
-        self.x = read_float(_field(v, "x"))
-        self.y = read_float(_field(v, "y"))
-        self.z = read_float(_field(v, "z"))
-        f_int = _field(v, "intensity")
+        self.x = read_float(field(v, "x"))
+        self.y = read_float(field(v, "y"))
+        self.z = read_float(field(v, "z"))
+        f_int = field(v, "intensity")
         self.intensity_present = f_int.isNotNull()
         self.intensity = F.when(f_int.isNull(), F.lit(float(rules.absent_intensity))).otherwise(read_float(f_int))
-        f_cls = _field(v, "classification")
+        f_cls = field(v, "classification")
         cls, cls_inf = read_class(f_cls)
         #: Class as a double before truncation toward zero.
         self.class_number = F.when(f_cls.isNull(), F.lit(float(rules.absent_class))).otherwise(cls)
@@ -182,7 +188,7 @@ class MessageFields:
 
     def number(self, key: str) -> Column:
         """A numeric field as a double; null when absent or not a number."""
-        f = _field(self.variant, key)
+        f = field(self.variant, key)
         return F.when(_is_numeric(_kind(f)), F.try_variant_get(f, "$", "double"))
 
 
@@ -202,7 +208,7 @@ def tagged_text(variant: Column, result: Column, reason: Column) -> Column:
     tags = F.concat(
         F.lit('"_clean_result":"'), result, F.lit('","_clean_reason":"'), reason, F.lit('"')
     )
-    has_tags = _field(variant, _TAG_KEYS[0]).isNotNull() | _field(variant, _TAG_KEYS[1]).isNotNull()
+    has_tags = field(variant, _TAG_KEYS[0]).isNotNull() | field(variant, _TAG_KEYS[1]).isNotNull()
     as_map = F.try_variant_get(variant, "$", "map<string,variant>")
     body = F.when(
         has_tags, F.to_json(F.map_filter(as_map, lambda k, _: ~k.isin(*_TAG_KEYS)))

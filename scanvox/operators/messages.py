@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanvox.functions import rules as R
-from scanvox.functions.messages import MessageFields, tagged_text
+from scanvox.functions.messages import MessageFields, field, is_number, parse_object, tagged_text
 from scanvox.operators.points import select_features
 
 POINT_TOPIC = "lidar-stream"
@@ -94,3 +94,35 @@ def message_features(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES, value: str
         *[m.number(c).try_cast("bigint").alias(c) for c in ("red", "green", "blue")],
     )
     return select_features(points, keep=keep)
+
+
+def decode_metadata(df: DataFrame, value: str = "value") -> DataFrame:
+    """Lookup rows carried on the metadata topic, decoded back into fields.
+
+    ``kind`` is ``class`` for an object with ``class_id``, ``color`` for one
+    with ``r``, ``g``, ``b`` and ``position``, else ``other``.  Values that
+    are not one JSON object give no row.
+    """
+    _, v = parse_object(F.col(value))
+    has = {k: field(v, k).isNotNull() for k in ("class_id", "r", "g", "b", "position")}
+    kind = (
+        F.when(has["class_id"], F.lit("class"))
+        .when(has["r"] & has["g"] & has["b"] & has["position"], F.lit("color"))
+        .otherwise(F.lit("other"))
+    )
+
+    def number(k: str) -> F.Column:
+        f = field(v, k)
+        return F.when(is_number(f), F.try_variant_get(f, "$", "double"))
+
+    cid = number("class_id")
+    is_class = kind == F.lit("class")
+    is_color = kind == F.lit("color")
+    return df.withColumn("_v", v).filter(F.col("_v").isNotNull()).select(
+        *[c for c in df.columns if c != value],
+        kind.alias("kind"),
+        F.when(is_class & (cid == F.floor(cid)), cid.try_cast("bigint")).alias("class_id"),
+        F.when(is_class, F.try_variant_get(field(v, "class_name"), "$", "string")).alias("class_name"),
+        *[F.when(is_color, number(c).try_cast("bigint")).alias(c) for c in ("r", "g", "b")],
+        F.when(is_color, number("position")).alias("position"),
+    )
