@@ -21,7 +21,7 @@ literals (``"\\u0000NaN"``) that the field readers recognise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanvox.functions import rules as R
@@ -30,10 +30,13 @@ from scanvox.functions import text as T
 #: Prefix marking a string literal that stood for a bare non-finite number.
 NONFINITE_MARK = "\u0000"
 
-_STRING_OR_OTHER = '"(?:[^"\\\\]|\\\\.)*"|[^"]+'
-# A bare NaN/Infinity/-Infinity in value position: after ':', '[' or ',' and
-# before ',', '}', ']' or the end of the segment.
-_BARE_NONFINITE = "([:\\[,][ \\t\\n\\r]*)(-?Infinity|NaN)(?=[ \\t\\n\\r]*(?:[,}\\]]|$))"
+# One JSON string literal, or a bare NaN/Infinity/-Infinity in value position
+# (after ':', '[' or ',' and before ',', '}', ']' or the end of the text).
+_STRING_OR_NONFINITE = (
+    '("(?:[^"\\\\]|\\\\.)*")'
+    "|([:\\[,][ \\t\\n\\r]*)(-?Infinity|NaN)(?=[ \\t\\n\\r]*(?:[,}\\]]|$))"
+)
+_MARK = "\u0001"
 _DECIMAL_TEXT = "^[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -41,35 +44,47 @@ _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 def protect_nonfinite(value: Column) -> Column:
     """Rewrite bare non-finite number tokens into marked string literals.
 
-    The text is cut into string literals and the stretches between them;
-    only the stretches are rewritten.  Text with an unterminated string is
-    left as it is (it is not valid JSON either way).
+    One regular-expression pass walks the text, stepping over whole string
+    literals so that text inside strings is never touched; it tags each
+    bare token with a control character on both sides (and leaves an empty
+    tag pair after every string).  Two plain replacements then drop the
+    empty pairs and turn tagged tokens into ``"\\u0000NaN"`` literals.
+    Control characters cannot occur raw in valid JSON, so text that already
+    holds one is left as it is (it fails to parse either way).
     """
-    segments = F.regexp_extract_all(value, F.lit(_STRING_OR_OTHER), 0)
-    rewritten = F.array_join(
-        F.transform(
-            segments,
-            lambda s: F.when(s.startswith('"'), s).otherwise(
-                F.regexp_replace(s, _BARE_NONFINITE, '$1"\\\\u0000$2"')
-            ),
-        ),
-        "",
+    tagged = F.regexp_replace(value, _STRING_OR_NONFINITE, f"$1$2{_MARK}$3{_MARK}")
+    untagged = F.regexp_replace(tagged, _MARK + _MARK, "")
+    marked = F.regexp_replace(untagged, f"{_MARK}(-?Infinity|NaN){_MARK}", '"\\\\u0000$1"')
+    suspect = (value.contains("NaN") | value.contains("Infinity")) & ~value.contains(_MARK)
+    return F.when(suspect, marked).otherwise(value)
+
+
+def parse_text(text: Column) -> Column:
+    """Parse protected message text into a variant (null when it does not parse)."""
+    return F.try_parse_json(text)
+
+
+def one_object(text: Column, parsed: Column) -> Column:
+    """True when ``text`` is exactly one JSON object with only white space after it.
+
+    Spark's parser stops after the first value, so trailing text is caught
+    by parsing the text wrapped in brackets as an array of one element.
+    """
+    return (
+        parsed.isNotNull()
+        & text.rlike("^[ \\t\\n\\r]*\\{")
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1))
     )
-    intact = F.array_join(segments, "") == value
-    return F.when(value.rlike("NaN|Infinity") & intact, rewritten).otherwise(value)
 
 
 def parse_object(value: Column) -> tuple[Column, Column]:
-    """Parse a message; returns ``(text, variant)``.
+    """Parse a message; returns ``(protected text, variant)``.
 
-    ``variant`` is null unless the value is exactly one JSON object with
-    nothing but white space after it.
+    The variant is null unless the value is exactly one JSON object.
     """
     text = protect_nonfinite(value)
-    v = F.try_parse_json(text)
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
-    is_object = text.rlike("^[ \\t\\n\\r]*\\{")
-    return text, F.when(v.isNotNull() & one_value & is_object, v)
+    parsed = parse_text(text)
+    return text, F.when(one_object(text, parsed), parsed)
 
 
 def field(v: Column, key: str) -> Column:
@@ -116,106 +131,165 @@ def _decimal_text_value(s: Column) -> Column:
     )
 
 
-def read_float(f: Column) -> Column:
+def field_facts(f: Column, kind: Column) -> dict[str, Column]:
+    """What the readers need to know about one field: its text and its number.
+
+    ``kind`` is the field's variant type, computed in an earlier projection.
+    Each value is only decoded for the kinds that use it, and only once, so
+    the readers work on plain columns.
+    """
+    return {
+        "present": f.isNotNull(),
+        "kind": kind,
+        "text": F.when(kind == F.lit("STRING"), _string_of(f)),
+        "number": F.when(_is_numeric(kind) | (kind == F.lit("BOOLEAN")), F.try_variant_get(f, "$", "double")),
+    }
+
+
+def read_float(present: Column, kind: Column, text: Column, number: Column) -> Column:
     """A field read as a float; null when unreadable (absent included)."""
-    kind = _kind(f)
-    s = _string_of(f)
     return (
-        F.when(f.isNull(), F.lit(None).cast("double"))
-        .when(_is_numeric(kind) | (kind == "BOOLEAN"), F.try_variant_get(f, "$", "double"))
-        .when(kind == "STRING", F.coalesce(_nonfinite(s), _decimal_text_value(s)))
+        F.when(~present, F.lit(None).cast("double"))
+        .when(_is_numeric(kind) | (kind == "BOOLEAN"), number)
+        .when(kind == "STRING", F.coalesce(_nonfinite(text), _decimal_text_value(text)))
     )
 
 
-def read_class(f: Column) -> tuple[Column, Column]:
+def read_class(kind: Column, text: Column, number: Column) -> tuple[Column, Column]:
     """A class field read as a number.
 
     Returns ``(value, infinite)``: the value as a double before truncation
     (null when unreadable, so huge codes still compare correctly), and
     whether the field was an infinite number.
     """
-    kind = _kind(f)
-    s = _string_of(f)
-    marked = _nonfinite(s)
-    int_text = T.strip_whitespace(s)
-    number = (
-        F.when(_is_numeric(kind) | (kind == "BOOLEAN"), F.try_variant_get(f, "$", "double"))
+    marked = _nonfinite(text)
+    int_text = T.strip_whitespace(text)
+    num = (
+        F.when(_is_numeric(kind) | (kind == "BOOLEAN"), number)
         .when((kind == "STRING") & marked.isNotNull(), marked)
     )
-    infinite = F.coalesce(F.abs(number) == F.lit(float("inf")), F.lit(False))
+    infinite = F.coalesce(F.abs(num) == F.lit(float("inf")), F.lit(False))
     value = (
-        F.when(number.isNotNull() & ~F.isnan(number) & ~infinite, number)
+        F.when(num.isNotNull() & ~F.isnan(num) & ~infinite, num)
         .when((kind == "STRING") & marked.isNull() & int_text.rlike(T.INTEGER_TEXT), int_text.try_cast("double"))
     )
     return value, infinite
 
 
-class MessageFields:
-    """The five validated fields of a message and its reason, as columns."""
-
-    def __init__(self, value: Column, rules: R.Rules = R.DEFAULT_RULES):
-        self.text, self.variant = parse_object(value)
-        v = self.variant
-        self.x = read_float(field(v, "x"))
-        self.y = read_float(field(v, "y"))
-        self.z = read_float(field(v, "z"))
-        f_int = field(v, "intensity")
-        self.intensity_present = f_int.isNotNull()
-        self.intensity = F.when(f_int.isNull(), F.lit(float(rules.absent_intensity))).otherwise(read_float(f_int))
-        f_cls = field(v, "classification")
-        cls, cls_inf = read_class(f_cls)
-        #: Class as a double before truncation toward zero.
-        self.class_number = F.when(f_cls.isNull(), F.lit(float(rules.absent_class))).otherwise(cls)
-        self.classification = self.class_number.try_cast("bigint")
-        self.class_readable = self.class_number.isNotNull()
-        self.class_infinite = f_cls.isNotNull() & cls_inf
-        self.floats_readable = (
-            self.x.isNotNull() & self.y.isNotNull() & self.z.isNotNull() & self.intensity.isNotNull()
-        )
-        allowed = R.class_allowed(self.classification, rules)
-        self.reason = (
-            F.when(v.isNull(), F.lit(R.JSON_PARSE_ERROR))
-            .when(~self.floats_readable, F.lit(R.PARSE_ERROR))
-            .when(self.class_infinite, F.lit(R.JSON_PARSE_ERROR))
-            .when(~self.class_readable, F.lit(R.PARSE_ERROR))
-            .when(~F.coalesce(R.in_survey_box(self.x, self.y, self.z, rules), F.lit(False)),
-                  F.lit(R.COORD_OUT_OF_BOUNDS))
-            .when(~F.coalesce(R.in_intensity_range(self.intensity, rules), F.lit(False)),
-                  F.lit(R.INTENSITY_OUT_OF_RANGE))
-            .when(~F.coalesce(allowed, F.lit(False)), F.lit(R.INVALID_CLASS))
-            .otherwise(F.lit(R.VALID))
-        )
-
-    def number(self, key: str) -> Column:
-        """A numeric field as a double; null when absent or not a number."""
-        f = field(self.variant, key)
-        return F.when(_is_numeric(_kind(f)), F.try_variant_get(f, "$", "double"))
+#: Fields the cleaner reads, in the order it reads them.
+READ_FIELDS = ("x", "y", "z", "intensity", "classification")
+
+
+def with_message_fields(df: DataFrame, value: str = "value", rules: R.Rules = R.DEFAULT_RULES) -> DataFrame:
+    """Add the cleaner's reading of each message as columns.
+
+    Added: ``_msg`` (the parsed object as a variant, null unless the value
+    is exactly one JSON object), ``msg_x``, ``msg_y``, ``msg_z``,
+    ``msg_intensity`` (absent: the default), ``msg_intensity_present``,
+    ``msg_class`` (truncated toward zero) and ``msg_reason``.
+
+    The work is staged in successive projections: the text is parsed once,
+    each field is extracted once, and the readers then work on plain
+    columns.  Expensive expressions are never inlined into several readers,
+    so every stage keeps to whole-stage code generation.
+    """
+    text = "_msg_text"
+    df = df.withColumn(text, protect_nonfinite(F.col(value)))
+    df = df.withColumn("_msg_parsed", parse_text(F.col(text)))
+    df = df.withColumn("_msg", F.when(one_object(F.col(text), F.col("_msg_parsed")), F.col("_msg_parsed")))
+    df = df.drop(text, "_msg_parsed")
+    df = df.withColumns({f"_f_{k}": field(F.col("_msg"), k) for k in READ_FIELDS})
+    df = df.withColumns({f"_k_{k}": _kind(F.col(f"_f_{k}")) for k in READ_FIELDS})
+    facts = {}
+    for k in READ_FIELDS:
+        for name, col in field_facts(F.col(f"_f_{k}"), F.col(f"_k_{k}")).items():
+            facts[f"_{name}_{k}"] = col
+    df = df.withColumns(facts).drop(*[f"_f_{k}" for k in READ_FIELDS], *[f"_k_{k}" for k in READ_FIELDS])
+
+    def fact(name: str, k: str) -> Column:
+        return F.col(f"_{name}_{k}")
+
+    reads = {f"msg_{k}": read_float(fact("present", k), fact("kind", k), fact("text", k), fact("number", k))
+             for k in ("x", "y", "z")}
+    present_i = fact("present", "intensity")
+    reads["msg_intensity"] = F.when(~present_i, F.lit(float(rules.absent_intensity))).otherwise(
+        read_float(present_i, fact("kind", "intensity"), fact("text", "intensity"), fact("number", "intensity"))
+    )
+    reads["msg_intensity_present"] = present_i
+    cls, cls_inf = read_class(fact("kind", "classification"), fact("text", "classification"),
+                              fact("number", "classification"))
+    present_c = fact("present", "classification")
+    reads["_class_number"] = F.when(~present_c, F.lit(float(rules.absent_class))).otherwise(cls)
+    reads["_class_infinite"] = present_c & cls_inf
+    df = df.withColumns(reads).drop(*facts.keys())
+
+    x, y, z, i = (F.col(f"msg_{k}") for k in ("x", "y", "z", "intensity"))
+    number = F.col("_class_number")
+    floats_readable = x.isNotNull() & y.isNotNull() & z.isNotNull() & i.isNotNull()
+    df = df.withColumn("msg_class", number.try_cast("bigint"))
+    reason = (
+        F.when(F.col("_msg").isNull(), F.lit(R.JSON_PARSE_ERROR))
+        .when(~floats_readable, F.lit(R.PARSE_ERROR))
+        .when(F.col("_class_infinite"), F.lit(R.JSON_PARSE_ERROR))
+        .when(number.isNull(), F.lit(R.PARSE_ERROR))
+        .when(~F.coalesce(R.in_survey_box(x, y, z, rules), F.lit(False)), F.lit(R.COORD_OUT_OF_BOUNDS))
+        .when(~F.coalesce(R.in_intensity_range(i, rules), F.lit(False)), F.lit(R.INTENSITY_OUT_OF_RANGE))
+        .when(~F.coalesce(R.class_allowed(F.col("msg_class"), rules), F.lit(False)), F.lit(R.INVALID_CLASS))
+        .otherwise(F.lit(R.VALID))
+    )
+    out = df.withColumn("msg_reason", reason).drop("_class_number", "_class_infinite")
+    return fence(out)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Stop the optimizer from inlining the columns of ``df`` into later steps.
+
+    A filter on a derived column (such as the reason) would otherwise be
+    pushed below the projections that compute it, substituting every staged
+    expression into the predicate and undoing the staging.  Passing the rows
+    through a one-element ``inline`` generator keeps them computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def number_of(variant: Column, key: str) -> Column:
+    """A numeric field as a double; null when absent or not a number."""
+    f = field(variant, key)
+    return F.when(is_number(f), F.try_variant_get(f, "$", "double"))
 
 
 _TAG_KEYS = ("_clean_result", "_clean_reason")
 
 
-def tagged_text(variant: Column, result: Column, reason: Column) -> Column:
+def tag_body(variant: Column) -> Column:
+    """JSON text of a parsed object without any ``_clean_result``/``_clean_reason`` keys.
+
+    A repeated key appears once, with its last value.
+    """
+    has_tags = field(variant, _TAG_KEYS[0]).isNotNull() | field(variant, _TAG_KEYS[1]).isNotNull()
+    as_map = F.try_variant_get(variant, "$", "map<string,variant>")
+    return F.when(
+        has_tags, F.to_json(F.map_filter(as_map, lambda k, _: ~k.isin(*_TAG_KEYS)))
+    ).otherwise(F.to_json(variant))
+
+
+def tagged_text(body: Column, result: Column, reason: Column) -> Column:
     """The message object with ``_clean_result`` and ``_clean_reason`` set.
 
-    Messages that are not readable objects (reason ``json_parse_error``)
-    become an object with only the two tags.  Readable
-    ones keep every key (a repeated key once, with its last value); existing
-    tag keys are replaced.  Marked non-finite literals are written back as
-    bare tokens.  ``result`` and ``reason`` are plain codes needing no
+    ``body`` is ``tag_body`` of the parsed message, computed in an earlier
+    projection.  Messages that are not readable objects (reason
+    ``json_parse_error``) become an object with only the two tags; readable
+    ones keep every other key.  Marked non-finite literals are written back
+    as bare tokens.  ``result`` and ``reason`` are plain codes needing no
     escaping.
     """
     tags = F.concat(
         F.lit('"_clean_result":"'), result, F.lit('","_clean_reason":"'), reason, F.lit('"')
     )
-    has_tags = field(variant, _TAG_KEYS[0]).isNotNull() | field(variant, _TAG_KEYS[1]).isNotNull()
-    as_map = F.try_variant_get(variant, "$", "map<string,variant>")
-    body = F.when(
-        has_tags, F.to_json(F.map_filter(as_map, lambda k, _: ~k.isin(*_TAG_KEYS)))
-    ).otherwise(F.to_json(variant))
-    spliced = F.when(body == F.lit("{}"), F.concat(F.lit("{"), tags, F.lit("}"))).otherwise(
+    only_tags = F.concat(F.lit("{"), tags, F.lit("}"))
+    spliced = F.when(body == F.lit("{}"), only_tags).otherwise(
         F.concat(body.substr(F.lit(1), F.length(body) - 1), F.lit(","), tags, F.lit("}"))
     )
     restored = F.regexp_replace(spliced, '"\\\\u0000(NaN|-?Infinity)"', "$1")
-    malformed = variant.isNull() | (reason == F.lit(R.JSON_PARSE_ERROR))
-    return F.when(malformed, F.concat(F.lit("{"), tags, F.lit("}"))).otherwise(restored)
+    malformed = body.isNull() | (reason == F.lit(R.JSON_PARSE_ERROR))
+    return F.when(malformed, only_tags).otherwise(restored)

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanvox.functions import rules as R
-from scanvox.functions.messages import MessageFields, field, is_number, parse_object, tagged_text
+from scanvox.functions.messages import (
+    field,
+    is_number,
+    number_of,
+    parse_object,
+    tag_body,
+    tagged_text,
+    with_message_fields,
+)
 from scanvox.operators.points import select_features
 
 POINT_TOPIC = "lidar-stream"
@@ -25,10 +33,15 @@ def point_topic(df: DataFrame, topic: str = POINT_TOPIC) -> DataFrame:
     return df.filter(F.col("topic") == F.lit(topic))
 
 
+#: Columns ``with_message_fields`` adds.
+_READ_COLUMNS = ("_msg", "msg_x", "msg_y", "msg_z", "msg_intensity", "msg_intensity_present", "msg_class",
+                 "msg_reason")
+
+
 def validate_messages(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES, value: str = "value") -> DataFrame:
     """Add ``reason``: the cleaner's verdict for each message, first failure winning."""
-    m = MessageFields(F.col(value), rules)
-    return df.withColumn("reason", m.reason)
+    read = with_message_fields(df, value, rules)
+    return read.withColumn("reason", F.col("msg_reason")).drop(*_READ_COLUMNS)
 
 
 def coerce_points(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES, value: str = "value") -> DataFrame:
@@ -39,15 +52,15 @@ def coerce_points(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES, value: str =
     JSON object) ``readable`` is false and the five fields are null.  No range
     test is applied.
     """
-    m = MessageFields(F.col(value), rules)
-    readable = m.reason.isin(R.PARSE_ERROR, R.JSON_PARSE_ERROR) == F.lit(False)
-    return df.withColumn("readable", readable).withColumns({
-        "x": F.when(F.col("readable"), m.x),
-        "y": F.when(F.col("readable"), m.y),
-        "z": F.when(F.col("readable"), m.z),
-        "intensity": F.when(F.col("readable"), m.intensity),
-        "classification": F.when(F.col("readable"), m.classification),
-    })
+    read = with_message_fields(df, value, rules)
+    readable = ~F.col("msg_reason").isin(R.PARSE_ERROR, R.JSON_PARSE_ERROR)
+    return read.withColumn("readable", readable).withColumns({
+        "x": F.when(F.col("readable"), F.col("msg_x")),
+        "y": F.when(F.col("readable"), F.col("msg_y")),
+        "z": F.when(F.col("readable"), F.col("msg_z")),
+        "intensity": F.when(F.col("readable"), F.col("msg_intensity")),
+        "classification": F.when(F.col("readable"), F.col("msg_class")),
+    }).drop(*_READ_COLUMNS)
 
 
 def tag_records(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES, value: str = "value") -> DataFrame:
@@ -56,9 +69,13 @@ def tag_records(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES, value: str = "v
     ``tagged`` is the input object with ``_clean_result`` and
     ``_clean_reason`` added (unreadable input gives just the two tags).
     """
-    m = MessageFields(F.col(value), rules)
-    out = df.withColumn("clean_reason", m.reason).withColumn("clean_result", R.clean_result(F.col("clean_reason")))
-    return out.withColumn("tagged", tagged_text(m.variant, F.col("clean_result"), F.col("clean_reason")))
+    read = with_message_fields(df, value, rules)
+    out = read.withColumn("clean_reason", F.col("msg_reason")).withColumn(
+        "clean_result", R.clean_result(F.col("clean_reason"))
+    )
+    out = out.withColumn("_body", tag_body(F.col("_msg")))
+    out = out.withColumn("tagged", tagged_text(F.col("_body"), F.col("clean_result"), F.col("clean_reason")))
+    return out.drop("_body", *_READ_COLUMNS)
 
 
 def clean_records(tagged: DataFrame) -> DataFrame:
@@ -84,14 +101,14 @@ def message_features(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES, value: str
     when the key is present and null when absent; the colour channels are
     the message's numbers (null when absent or not numeric).
     """
-    m = MessageFields(F.col(value), rules)
-    points = df.withColumn("_reason", m.reason).filter(F.col("_reason") == F.lit(R.VALID)).select(
+    read = with_message_fields(df, value, rules).filter(F.col("msg_reason") == F.lit(R.VALID))
+    points = read.select(
         *keep,
-        m.x.alias("x"),
-        m.y.alias("y"),
-        m.z.alias("z"),
-        F.when(m.intensity_present, m.intensity).alias("intensity"),
-        *[m.number(c).try_cast("bigint").alias(c) for c in ("red", "green", "blue")],
+        F.col("msg_x").alias("x"),
+        F.col("msg_y").alias("y"),
+        F.col("msg_z").alias("z"),
+        F.when(F.col("msg_intensity_present"), F.col("msg_intensity")).alias("intensity"),
+        *[number_of(F.col("_msg"), c).try_cast("bigint").alias(c) for c in ("red", "green", "blue")],
     )
     return select_features(points, keep=keep)
 
