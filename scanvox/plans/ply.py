@@ -60,7 +60,8 @@ def write_point_tables(spark: SparkSession, files: DataFrame, out: str) -> None:
     Files are grouped by their property list so each group is one
     distributed write with one schema; there are as many groups as distinct
     headers, a handful.  Of files sharing a stem, the greatest path wins.
-    List properties are left out.
+    List properties are left out.  Files without vertices get an empty
+    table, written one by one; they are rare.
     """
     laid = ply.with_layout(_ply_only(files).select("path", "content"))
     heads = laid.filter(F.col("_layout.ok")).select(
@@ -79,6 +80,13 @@ def write_point_tables(spark: SparkSession, files: DataFrame, out: str) -> None:
             "file_name", F.concat(F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", ""), F.lit(".parquet"))
         )
         rows.drop("path", "vertex_index").write.mode("append").partitionBy("file_name").parquet(out)
+        # A readable file without vertices still gets its (empty) table; a
+        # partitioned write creates no folder for it.
+        empty = chosen.filter(F.col("props").eqNullSafe(F.lit(props))).join(
+            rows.select("path").distinct(), "path", "left_anti")
+        schema = ", ".join(f"`{c}` {t}" for c, t in target)
+        for r in empty.collect():
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/file_name={r.stem}.parquet")
 
 
 def ingest_ply_files(spark: SparkSession, folder: str) -> DataFrame:
