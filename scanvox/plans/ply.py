@@ -65,7 +65,7 @@ def write_point_tables(spark: SparkSession, files: DataFrame, out: str) -> None:
     """
     laid = ply.with_layout(_ply_only(files).select("path", "content"))
     heads = laid.filter(F.col("_layout.ok")).select(
-        "path", F.col("_layout.props").alias("props"),
+        "path", F.col("_layout.props").alias("props"), F.col("_layout.vertex_count").alias("vertex_count"),
         F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", "").alias("stem"),
     )
     winners = heads.groupBy("stem").agg(F.max("path").alias("path"))
@@ -82,8 +82,7 @@ def write_point_tables(spark: SparkSession, files: DataFrame, out: str) -> None:
         rows.drop("path", "vertex_index").write.mode("append").partitionBy("file_name").parquet(out)
         # A readable file without vertices still gets its (empty) table; a
         # partitioned write creates no folder for it.
-        empty = chosen.filter(F.col("props").eqNullSafe(F.lit(props))).join(
-            rows.select("path").distinct(), "path", "left_anti")
+        empty = chosen.filter(F.col("props").eqNullSafe(F.lit(props)) & (F.col("vertex_count") == 0))
         schema = ", ".join(f"`{c}` {t}" for c, t in target)
         for r in empty.collect():
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/file_name={r.stem}.parquet")
