@@ -38,10 +38,13 @@ def integer_or_null(c: Column) -> Column:
 
 def file_name(path: Column) -> Column:
     """The part of a path after its last ``/``."""
-    return F.regexp_extract(path, "([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def stem(path: Column) -> Column:
     """File name without its last extension (``a/b.c.txt`` gives ``b.c``)."""
     name = file_name(path)
-    return F.when(name.contains("."), F.regexp_extract(name, "^(.*)\\.[^.]*$", 1)).otherwise(name)
+    extension = F.substring_index(name, ".", -1)
+    return F.when(
+        name.contains("."), name.substr(F.lit(1), F.length(name) - F.length(extension) - 1)
+    ).otherwise(name)

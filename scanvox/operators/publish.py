@@ -47,10 +47,8 @@ def cap_rows_per_file(points: DataFrame, n: int = ROW_CAP) -> DataFrame:
     Files routed to the metadata topic are never capped.  The cap never
     gathers a file into one task (see ``first_n_per_group``).
     """
-    routed = points.withColumn("_topic", topic_for(table_name(F.col("source_file"))))
-    capped = first_n_per_group(routed.filter(F.col("_topic") == F.lit(POINT_TOPIC)), "source_file", "vertex_index", n)
-    kept = capped.unionByName(routed.filter(F.col("_topic") != F.lit(POINT_TOPIC)))
-    return kept.drop("_topic")
+    is_point_file = topic_for(table_name(F.col("source_file"))) == F.lit(POINT_TOPIC)
+    return first_n_per_group(points, "source_file", "vertex_index", n, capped=is_point_file)
 
 
 def _json_number(c: Column) -> Column:
@@ -97,13 +95,12 @@ def publish_order(messages: DataFrame) -> DataFrame:
     Point topic first, then metadata; within a topic by table name (byte
     order), then source file, then ``vertex_index``.  ``seq`` runs from 0.
     """
-    keyed = messages.select(
-        F.when(F.col("topic") == F.lit(POINT_TOPIC), F.lit(0)).otherwise(F.lit(1)).alias("_topic_rank"),
-        table_name(F.col("source_file")).alias("file_name"),
-        "source_file",
-        "vertex_index",
-    )
-    numbered = global_position(keyed, ["_topic_rank", "file_name", "source_file"], "vertex_index")
+    name = table_name(F.col("source_file"))
+    keys = {
+        "_topic_rank": F.when(topic_for(name) == F.lit(POINT_TOPIC), F.lit(0)).otherwise(F.lit(1)),
+        "file_name": name,
+    }
+    numbered = global_position(messages.select("source_file", "vertex_index"), "source_file", "vertex_index", keys)
     return numbered.select("file_name", "source_file", "vertex_index", "seq")
 
 

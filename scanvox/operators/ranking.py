@@ -21,18 +21,30 @@ def _bucket(order: str, width: int) -> Column:
     return F.floor(F.col(order) / F.lit(width)).cast("bigint")
 
 
-def first_n_per_group(df: DataFrame, group: str, order: str, n: int, width: int = BUCKET_WIDTH) -> DataFrame:
+def first_n_per_group(
+    df: DataFrame, group: str, order: str, n: int, width: int = BUCKET_WIDTH, capped: Column | None = None
+) -> DataFrame:
     """Keep the rows ranked 1 to ``n`` in each group by ``order``.
 
     ``order`` is a non-negative integer.  Repeated rows take one place each;
-    equal rows are interchangeable.  Groups with at most ``n`` rows are kept
-    whole without ranking.  ``n`` of 0 or less keeps everything.
+    equal rows are interchangeable.  ``capped`` is a predicate on the group
+    column choosing which groups are capped (all by default); it is
+    evaluated once per group and bucket, not per row.  Groups with at most
+    ``n`` rows are kept whole without ranking.  ``n`` of 0 or less keeps
+    everything.
+
+    Two passes over ``df``: one counts rows per bucket (partial aggregation,
+    one small row per group and bucket), the other keeps whole buckets
+    before each group's edge bucket through a broadcast-sized join with one
+    row per capped group, and ranks only the rows of the edge bucket.
     """
     if n <= 0:
         return df
     b = "_bucket"
     keyed = df.withColumn(b, _bucket(order, width))
     sizes = keyed.groupBy(group, b).agg(F.count(F.lit(1)).alias("_size"))
+    if capped is not None:
+        sizes = sizes.filter(capped)
     running = sizes.withColumn(
         "_upto", F.sum("_size").over(Window.partitionBy(group).orderBy(b).rowsBetween(Window.unboundedPreceding, 0))
     )
@@ -50,18 +62,24 @@ def first_n_per_group(df: DataFrame, group: str, order: str, n: int, width: int
     return whole.select(*cols).unionByName(ranked.select(*cols))
 
 
-def global_position(df: DataFrame, keys: list[str], order: str, width: int = BUCKET_WIDTH) -> DataFrame:
-    """Add ``seq``, the 0-based position of each row when sorted by ``keys`` then ``order``.
+def global_position(
+    df: DataFrame, group: str, order: str, group_keys: dict[str, Column] | None = None, width: int = BUCKET_WIDTH
+) -> DataFrame:
+    """Add ``seq``, the 0-based position of each row in a total order.
 
-    Equal rows take consecutive positions in either order.  Offsets come
-    from bucket sizes (one small row per group and bucket); row numbers are
-    computed per bucket only.
+    Rows are ordered by ``group_keys`` (expressions of the group column,
+    evaluated once per group and bucket), then the group, then ``order``;
+    the key columns are added to the output.  Equal rows take consecutive
+    positions in either order.  Offsets come from bucket sizes, one small
+    row per group and bucket; row numbers are computed per bucket only, and
+    the rows meet the offsets in the same shuffle that feeds the ranking.
     """
+    group_keys = group_keys or {}
     b = "_bucket"
     keyed = df.withColumn(b, _bucket(order, width))
-    sizes = keyed.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_size"))
-    ordered = Window.orderBy(*keys, b).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keyed.groupBy(group, b).agg(F.count(F.lit(1)).alias("_size")).withColumns(group_keys)
+    ordered = Window.orderBy(*group_keys, group, b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(ordered), F.lit(0))).drop("_size")
-    joined = keyed.join(offsets, [*keys, b])
-    within = F.row_number().over(Window.partitionBy(*keys, b).orderBy(order)) - 1
+    joined = keyed.join(offsets, [group, b])
+    within = F.row_number().over(Window.partitionBy(group, b).orderBy(order)) - 1
     return joined.withColumn("seq", (F.col("_offset") + within).cast("bigint")).drop(b, "_offset")

@@ -63,7 +63,7 @@ def test_global_position_across_buckets(spark):
     from scanvox.operators.ranking import global_position
     rows = [(k, v) for k in ("b", "a") for v in (5, 1, 9, 1, 300, 2)]
     df = spark.createDataFrame(rows, "k string, v bigint")
-    out = sorted((r.seq, r.k, r.v) for r in global_position(df, ["k"], "v", width=4).collect())
+    out = sorted((r.seq, r.k, r.v) for r in global_position(df, "k", "v", width=4).collect())
     assert [s for s, _, _ in out] == list(range(len(rows)))
     assert [(k, v) for _, k, v in out] == sorted(rows)
 
