@@ -68,18 +68,34 @@ def global_position(
     """Add ``seq``, the 0-based position of each row in a total order.
 
     Rows are ordered by ``group_keys`` (expressions of the group column,
-    evaluated once per group and bucket), then the group, then ``order``;
-    the key columns are added to the output.  Equal rows take consecutive
-    positions in either order.  Offsets come from bucket sizes, one small
-    row per group and bucket; row numbers are computed per bucket only, and
-    the rows meet the offsets in the same shuffle that feeds the ranking.
+    evaluated once per group), then the group, then ``order``; the key
+    columns are added to the output.  Equal rows take consecutive positions
+    in either order.
+
+    Offsets are built in two levels from bucket sizes (one small row per
+    group and bucket): a running sum per group over its buckets, then a
+    running sum over one row per group.  Row numbers are computed per
+    bucket only, and the rows meet their offsets in the same shuffle that
+    feeds the ranking.
     """
     group_keys = group_keys or {}
     b = "_bucket"
     keyed = df.withColumn(b, _bucket(order, width))
-    sizes = keyed.groupBy(group, b).agg(F.count(F.lit(1)).alias("_size")).withColumns(group_keys)
-    ordered = Window.orderBy(*group_keys, group, b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(ordered), F.lit(0))).drop("_size")
+    sizes = keyed.groupBy(group, b).agg(F.count(F.lit(1)).alias("_size"))
+    before_in_group = F.coalesce(
+        F.sum("_size").over(Window.partitionBy(group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    within_group = sizes.withColumn("_inner", before_in_group)
+    totals = sizes.groupBy(group).agg(F.sum("_size").alias("_total")).withColumns(group_keys)
+    before_group = F.coalesce(
+        F.sum("_total").over(Window.orderBy(*group_keys, group).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    group_offsets = totals.withColumn("_outer", before_group).drop("_total")
+    offsets = within_group.join(group_offsets, group).select(
+        group, b, *group_keys, (F.col("_outer") + F.col("_inner")).alias("_offset")
+    )
     joined = keyed.join(offsets, [group, b])
     within = F.row_number().over(Window.partitionBy(group, b).orderBy(order)) - 1
     return joined.withColumn("seq", (F.col("_offset") + within).cast("bigint")).drop(b, "_offset")

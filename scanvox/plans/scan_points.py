@@ -15,6 +15,7 @@ from scanvox.operators import points as P
 from scanvox.operators import profile as prof
 from scanvox.operators import voxels as V
 from scanvox.operators.lookups import class_dedup, class_scan
+from scanvox.plans.lookups import CLASS_DEDUP_SQL
 from scanvox.session import job_folder
 from scanvox.sinks.files import overwrite_and_read_back
 from scanvox.sources.tables import read_table
@@ -323,3 +324,11 @@ UNION ALL SELECT 'reloaded', (SELECT count(*) FROM v)
 """
 
 PARQUET_SCAN_SQL = "SELECT * FROM scan_points"
+
+CLASS_DISTRIBUTION_SQL = f"""
+WITH p AS (SELECT CAST(classification AS BIGINT) AS classification FROM ({POINT_REASONS_SQL}) WHERE reason = 'valid'),
+c AS (SELECT class_id, class_name FROM ({CLASS_DEDUP_SQL}) WHERE path = 'file:/landing/ply/classes_9.txt')
+SELECT p.classification, c.class_name, count(*) AS points
+FROM p LEFT JOIN c ON p.classification = c.class_id
+GROUP BY p.classification, c.class_name
+"""

@@ -28,6 +28,7 @@ CASES = [
     ("stage_counts", S.STAGE_COUNTS_SQL),
     ("voxel_parquet_sink", S.VOXEL_MEANS_SQL),
     ("parquet_scan", S.PARQUET_SCAN_SQL),
+    ("class_distribution", S.CLASS_DISTRIBUTION_SQL),
 ]
 
 
