@@ -273,7 +273,7 @@ def tag_body(variant: Column) -> Column:
     ).otherwise(F.to_json(variant))
 
 
-def tagged_text(body: Column, result: Column, reason: Column) -> Column:
+def tagged_text(body: Column, result: Column, reason: Column, raw: Column | None = None) -> Column:
     """The message object with ``_clean_result`` and ``_clean_reason`` set.
 
     ``body`` is ``tag_body`` of the parsed message, computed in an earlier
@@ -282,6 +282,11 @@ def tagged_text(body: Column, result: Column, reason: Column) -> Column:
     ones keep every other key.  Marked non-finite literals are written back
     as bare tokens.  ``result`` and ``reason`` are plain codes needing no
     escaping.
+
+    Given the original ``raw`` text, an object holding an integer of more
+    than 38 digits (beyond what the variant keeps exactly) gets the tags
+    spliced into its original text instead, so every number stays as sent;
+    a repeated key then stays repeated, and its last value is the one read.
     """
     tags = F.concat(
         F.lit('"_clean_result":"'), result, F.lit('","_clean_reason":"'), reason, F.lit('"')
@@ -291,5 +296,11 @@ def tagged_text(body: Column, result: Column, reason: Column) -> Column:
         F.concat(body.substr(F.lit(1), F.length(body) - 1), F.lit(","), tags, F.lit("}"))
     )
     restored = F.regexp_replace(spliced, '"\\\\u0000(NaN|-?Infinity)"', "$1")
+    if raw is not None:
+        trimmed = F.regexp_replace(raw, "[ \\t\\n\\r]+$", "")
+        as_sent = F.when(trimmed.rlike("^[ \\t\\n\\r]*\\{[ \\t\\n\\r]*\\}$"), only_tags).otherwise(
+            F.concat(trimmed.substr(F.lit(1), F.length(trimmed) - 1), F.lit(","), tags, F.lit("}"))
+        )
+        restored = F.when(raw.rlike("[0-9]{39}"), as_sent).otherwise(restored)
     malformed = body.isNull() | (reason == F.lit(R.JSON_PARSE_ERROR))
     return F.when(malformed, only_tags).otherwise(restored)

@@ -74,7 +74,9 @@ def tag_records(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES, value: str = "v
         "clean_result", R.clean_result(F.col("clean_reason"))
     )
     out = out.withColumn("_body", tag_body(F.col("_msg")))
-    out = out.withColumn("tagged", tagged_text(F.col("_body"), F.col("clean_result"), F.col("clean_reason")))
+    out = out.withColumn(
+        "tagged", tagged_text(F.col("_body"), F.col("clean_result"), F.col("clean_reason"), F.col(value))
+    )
     return out.drop("_body", *_READ_COLUMNS)
 
 
