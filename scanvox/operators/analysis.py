@@ -2,15 +2,15 @@
 
 The feature table is profiled and then downsampled to one row per 0.1-unit
 voxel.  Counts and statistics that a notebook would gather with many
-separate actions come from one aggregation pass; the brightness counts are a
-second, small aggregation; the voxel table is the third.
+separate actions are observed during the one job that writes the voxel
+table; the brightness counts are a second, small aggregation.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scanvox.operators import points as P
@@ -31,21 +31,27 @@ class VoxelAnalysis:
 def analyse(features: DataFrame, out: str) -> VoxelAnalysis:
     """Profile ``features``, write its voxel table to ``out/voxels`` and read it back.
 
-    The profile tables are written next to it (``stage_counts``,
+    Row counts and the distance and intensity statistics are observed on
+    the feature rows while the voxel table is written, so they cost no
+    extra pass; the brightness counts are one small grouped aggregate.  The
+    profile tables are written next to the voxel table (``stage_counts``,
     ``distance_stats``, ``intensity_stats``, ``brightness_counts``).
     """
     spark = features.sparkSession
     d = F.col("distance_from_origin")
     i = F.col("intensity").cast("double")
-    one = features.agg(
+    seen = Observation("profile")
+    observed = features.observe(
+        seen,
         F.count(F.lit(1)).alias("loaded"),
         F.count(d).alias("filtered"),
         F.min(d).alias("min_distance"), F.max(d).alias("max_distance"),
         F.avg(d).alias("mean_distance"), F.count(d).alias("count_distance"),
         F.min(i).alias("min_intensity"), F.max(i).alias("max_intensity"), F.avg(i).alias("avg_intensity"),
-    ).first()
-    projected = P.select_features(features)
-    voxels, written = overwrite_and_read_back(V.voxel_means(P.distance_filter(projected)), f"{out}/voxels")
+    )
+    projected = P.select_features(observed)
+    voxels, written = overwrite_and_read_back(V.voxel_means(projected), f"{out}/voxels")
+    one = seen.get
     stages = spark.createDataFrame(
         [("loaded", one["loaded"]), ("filtered", one["filtered"]), ("projected", one["loaded"]),
          ("voxels", written), ("reloaded", voxels.count())],

@@ -159,14 +159,18 @@ def voxel_parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of each stage of the voxel analysis of the clean points."""
-    features = P.with_distances(_clean(spark, folder))
-    counts = features.agg(
-        F.count(F.lit(1)).alias("loaded"),
-        F.count("distance_from_origin").alias("filtered"),
-    ).first()
+    """Row counts of each stage of the voxel analysis of the clean points.
+
+    The loaded and filtered counts are observed while the voxel table is
+    written, so the points are read once.
+    """
+    seen = Observation("stages")
+    features = P.with_distances(_clean(spark, folder)).observe(
+        seen, F.count(F.lit(1)).alias("loaded"), F.count("distance_from_origin").alias("filtered")
+    )
     out = job_folder(spark, "voxel-table")
     back, written = overwrite_and_read_back(V.voxel_means(features), out)
+    counts = seen.get
     rows = [
         ("loaded", counts["loaded"]),
         ("filtered", counts["filtered"]),
