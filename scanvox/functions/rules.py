@@ -109,3 +109,27 @@ def point_table_reason(rules: Rules = DEFAULT_RULES) -> Column:
 def clean_result(reason: Column) -> Column:
     """``clean`` for a valid reason, ``dirty`` for any other."""
     return F.when(reason == F.lit(VALID), F.lit(CLEAN)).otherwise(F.lit(DIRTY))
+
+
+def point_table_valid(rules: Rules = DEFAULT_RULES) -> Column:
+    """True exactly when ``point_table_reason`` is ``valid``, as plain range tests.
+
+    Written as a conjunction of null checks, comparisons and set membership
+    on the stored columns, so Parquet can use it to skip row groups (the
+    reason chain, a CASE expression, cannot be pushed into the scan).
+    """
+    x, y, z = F.col("x"), F.col("y"), F.col("z")
+    i, c = F.col("intensity").cast("double"), F.col("classification").cast("bigint")
+
+    def within(col: Column, bounds: tuple[float, float]) -> Column:
+        return (col >= F.lit(float(bounds[0]))) & (col <= F.lit(float(bounds[1])))
+
+    box = within(x, rules.x_bounds) & within(y, rules.y_bounds) & within(z, rules.z_bounds)
+    lo, hi = rules.intensity_range
+    intensity_ok = within(i, rules.intensity_range)
+    if lo <= rules.absent_intensity <= hi:
+        intensity_ok = i.isNull() | intensity_ok
+    class_ok = c.isin(*[F.lit(v) for v in rules.classes])
+    if rules.absent_class in rules.classes:
+        class_ok = c.isNull() | class_ok
+    return x.isNotNull() & y.isNotNull() & z.isNotNull() & box & intensity_ok & class_ok

@@ -52,8 +52,12 @@ def validate_point_table(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES, column
 
 
 def clean_points(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES) -> DataFrame:
-    """Keep the rows that pass validation (narrow filter, no shuffle)."""
-    return validate_point_table(df, rules, "_reason").filter(F.col("_reason") == R.VALID).drop("_reason")
+    """Keep the rows that pass validation (narrow filter, no shuffle).
+
+    The test is the rule chain's ``valid`` outcome stated as range and null
+    checks, which reach the Parquet scan as pushed filters.
+    """
+    return with_missing_properties(df).filter(R.point_table_valid(rules))
 
 
 def coord_bounds(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES) -> DataFrame:

@@ -59,3 +59,17 @@ def test_voxel_means_has_one_exchange(spark, small):
     plan = S.voxel_means(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_clean_filter_equals_valid_reason(spark, odd):
+    from scanvox.operators import points as P
+    pts = spark.read.parquet(f"{odd}/scan_points.parquet")
+    by_reason = P.validate_point_table(pts).filter("reason = 'valid'").drop("reason")
+    assert by_reason.exceptAll(P.clean_points(pts)).count() == 0
+    assert P.clean_points(pts).exceptAll(by_reason).count() == 0
+
+
+def test_clean_filter_reaches_the_scan(spark, small):
+    df = S.voxel_means(spark, small)
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "GreaterThanOrEqual(x,-2000.0)" in plan and "LessThanOrEqual(z,500.0)" in plan
