@@ -126,3 +126,16 @@ def test_scan_to_voxels_matches_points_path(spark, medium):
     written = plans.scan_to_voxels(spark, medium)
     assert direct.count() == written.count() > 0
     assert direct.exceptAll(written.select(direct.columns)).count() == 0
+
+
+def test_reads_ply_files_from_storage(spark, tmp_path):
+    rows = make_rows(40)
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "one.ply").write_bytes(encode(rows))
+    (tmp_path / "two.ply").write_bytes(encode(rows[:5], "ascii"))
+    (tmp_path / "notes.txt").write_text("not a scan")
+    from scanvox.sources.ply import read_ply_files
+    files = read_ply_files(spark, str(tmp_path))
+    assert sorted(c for c in files.columns) == ["content", "length", "modification_time", "path"]
+    counts = {r.path.rsplit("/", 1)[-1]: r["count"] for r in ply.decode_vertices(files).groupBy("path").count().collect()}
+    assert counts == {"one.ply": 40, "two.ply": 5}
