@@ -139,3 +139,25 @@ def test_reads_ply_files_from_storage(spark, tmp_path):
     assert sorted(c for c in files.columns) == ["content", "length", "modification_time", "path"]
     counts = {r.path.rsplit("/", 1)[-1]: r["count"] for r in ply.decode_vertices(files).groupBy("path").count().collect()}
     assert counts == {"one.ply": 40, "two.ply": 5}
+
+
+@pytest.mark.parametrize("chunk", [ply.CHUNK_BYTES, 100])
+def test_ply_data_source_matches_decoder(spark, tmp_path, chunk):
+    rows = make_rows(120, seed=3)
+    files = {
+        "a/le.ply": encode(rows, "binary_little_endian"),
+        "a/be.ply": encode(rows[:30], "binary_big_endian", faces=2),
+        "b/txt.ply": encode(rows[:7], "ascii", faces=1),
+        "b/trunc.ply": encode(rows, truncate=5),
+        "b/empty.ply": encode([]),
+        "c/noise.ply": bytes(range(50)),
+    }
+    for name, data in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    from scanvox.sources.ply import read_ply, read_ply_files
+    got = read_ply(spark, str(tmp_path), chunk_bytes=chunk)
+    want = ply.decode_vertices(read_ply_files(spark, str(tmp_path)))
+    assert got.columns == want.columns
+    assert got.count() == want.count() == 120 + 30 + 7
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
