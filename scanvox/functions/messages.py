@@ -119,9 +119,8 @@ def _nonfinite(s: Column) -> Column:
     )
 
 
-def _decimal_text_value(s: Column) -> Column:
-    """Value of a decimal-number string (white space and nan/inf words allowed)."""
-    t = T.strip_whitespace(s)
+def _decimal_text_value(t: Column) -> Column:
+    """Value of stripped decimal-number text (nan/inf words allowed), else null."""
     w = F.lower(t)
     return (
         F.when(w.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
@@ -141,13 +140,19 @@ def field_facts(f: Column, kind: Column) -> dict[str, Column]:
     return {
         "present": f.isNotNull(),
         "kind": kind,
-        "text": F.when(kind == F.lit("STRING"), _string_of(f)),
+        # String fields, stripped of surrounding white space once.  Marked
+        # non-finite literals hold no white space, so they pass unchanged.
+        "text": F.when(kind == F.lit("STRING"), T.strip_whitespace(_string_of(f))),
         "number": F.when(_is_numeric(kind) | (kind == F.lit("BOOLEAN")), F.try_variant_get(f, "$", "double")),
     }
 
 
 def read_float(present: Column, kind: Column, text: Column, number: Column) -> Column:
-    """A field read as a float; null when unreadable (absent included)."""
+    """A field read as a float; null when unreadable (absent included).
+
+    ``text`` is the stripped string of a string field, ``number`` the value
+    of a numeric or boolean one (see ``field_facts``).
+    """
     return (
         F.when(~present, F.lit(None).cast("double"))
         .when(_is_numeric(kind) | (kind == "BOOLEAN"), number)
@@ -163,7 +168,6 @@ def read_class(kind: Column, text: Column, number: Column) -> tuple[Column, Colu
     whether the field was an infinite number.
     """
     marked = _nonfinite(text)
-    int_text = T.strip_whitespace(text)
     num = (
         F.when(_is_numeric(kind) | (kind == "BOOLEAN"), number)
         .when((kind == "STRING") & marked.isNotNull(), marked)
@@ -171,7 +175,7 @@ def read_class(kind: Column, text: Column, number: Column) -> tuple[Column, Colu
     infinite = F.coalesce(F.abs(num) == F.lit(float("inf")), F.lit(False))
     value = (
         F.when(num.isNotNull() & ~F.isnan(num) & ~infinite, num)
-        .when((kind == "STRING") & marked.isNull() & int_text.rlike(T.INTEGER_TEXT), int_text.try_cast("double"))
+        .when((kind == "STRING") & marked.isNull() & text.rlike(T.INTEGER_TEXT), text.try_cast("double"))
     )
     return value, infinite
 
