@@ -81,6 +81,25 @@ def brightness_avg(
     return (_d(red_norm) + _d(green_norm) + _d(blue_norm)) / F.lit(3.0)
 
 
+#: Largest quotient whose index is computed; beyond it the index is null.
+_INDEX_LIMIT = float(2**31 - 1)
+
+
+def round_half_away(q: Column) -> Column:
+    """``q`` rounded to the nearest integer, halves away from zero, as a bigint.
+
+    Equal to Spark's ``round`` on doubles, which rounds the shortest decimal
+    form of the value: a double and its shortest decimal form can never lie
+    on opposite sides of a representable half.  Written with ``floor`` and
+    an exact fraction (``q - floor(q)`` is exact below 2^52), it avoids a
+    decimal conversion per value.  Callers keep ``q`` finite and bounded.
+    """
+    f = F.floor(q)
+    frac = q - f
+    up = F.when(q >= 0, frac >= F.lit(0.5)).otherwise(frac > F.lit(0.5))
+    return f + up.cast("bigint")
+
+
 def voxel_index(coord: str | Column, size: float = VOXEL_SIZE) -> Column:
     """Index of the voxel centred nearest to ``coord``.
 
@@ -89,7 +108,9 @@ def voxel_index(coord: str | Column, size: float = VOXEL_SIZE) -> Column:
     the size.  NaN, infinite or out-of-range input gives null instead of
     failing the query.
     """
-    return F.round(_d(coord) / F.lit(float(size))).try_cast("int")
+    q = _d(coord) / F.lit(float(size))
+    in_range = ~F.isnan(q) & (F.abs(q) <= F.lit(_INDEX_LIMIT))
+    return F.when(in_range, round_half_away(q)).cast("int")
 
 
 def voxel_id(vx: str | Column = "voxel_x", vy: str | Column = "voxel_y", vz: str | Column = "voxel_z") -> Column:

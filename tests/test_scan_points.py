@@ -73,3 +73,20 @@ def test_clean_filter_reaches_the_scan(spark, small):
     df = S.voxel_means(spark, small)
     plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "GreaterThanOrEqual(x,-2000.0)" in plan and "LessThanOrEqual(z,500.0)" in plan
+
+
+def test_voxel_rounding_equals_spark_round(spark):
+    import random
+    from pyspark.sql import functions as F
+    from scanvox.functions.features import voxel_index
+    rng = random.Random(7)
+    values = [k * 0.05 for k in range(-400, 401)] + [k * 0.005 for k in range(-2000, 2001)]
+    values += [rng.uniform(-2000, 2000) for _ in range(20000)] + [rng.uniform(-1, 1) for _ in range(5000)]
+    values += [0.49999999999999994, -0.49999999999999994, 0.15, 0.25, -0.25, -0.04, 0.45, 0.95, 1e9, -1e9]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    cmp = df.select(
+        "x", voxel_index("x").alias("fast"), F.round(F.col("x") / F.lit(0.1)).try_cast("int").alias("spark")
+    )
+    assert cmp.filter(~F.col("fast").eqNullSafe(F.col("spark"))).count() == 0
+    odd = spark.createDataFrame([(float("nan"),), (float("inf"),), (None,), (1e300,)], "x double")
+    assert [r[0] for r in odd.select(voxel_index("x")).collect()] == [None, None, None, None]
