@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from scanvox.functions import rules as R
 from scanvox.functions import text as T
+from scanvox.session import allow_repeated_json_keys
 
 #: Prefix marking a string literal that stood for a bare non-finite number.
 NONFINITE_MARK = "\u0000"
@@ -192,11 +193,15 @@ def with_message_fields(df: DataFrame, value: str = "value", rules: R.Rules = R.
     ``msg_intensity`` (absent: the default), ``msg_intensity_present``,
     ``msg_class`` (truncated toward zero) and ``msg_reason``.
 
+    Turns on ``spark.sql.variant.allowDuplicateKeys`` for the session so a
+    repeated key keeps its last value.
+
     The work is staged in successive projections: the text is parsed once,
     each field is extracted once, and the readers then work on plain
     columns.  Expensive expressions are never inlined into several readers,
     so every stage keeps to whole-stage code generation.
     """
+    allow_repeated_json_keys(df.sparkSession)
     text = "_msg_text"
     df = df.withColumn(text, protect_nonfinite(F.col(value)))
     df = df.withColumn("_msg_parsed", parse_text(F.col(text)))

@@ -21,6 +21,7 @@ from scanvox.functions.messages import (
     with_message_fields,
 )
 from scanvox.operators.points import select_features
+from scanvox.session import allow_repeated_json_keys
 
 POINT_TOPIC = "lidar-stream"
 METADATA_TOPIC = "lidar-metadata"
@@ -122,6 +123,7 @@ def decode_metadata(df: DataFrame, value: str = "value") -> DataFrame:
     with ``r``, ``g``, ``b`` and ``position``, else ``other``.  Values that
     are not one JSON object give no row.
     """
+    allow_repeated_json_keys(df.sparkSession)
     _, v = parse_object(F.col(value))
     has = {k: field(v, k).isNotNull() for k in ("class_id", "r", "g", "b", "position")}
     kind = (
