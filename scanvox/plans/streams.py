@@ -15,9 +15,10 @@ from scanvox.sources.messages import MessageSource, read_message_stream
 from scanvox.streaming import cleaner as C
 
 
-def table_source(folder: str) -> MessageSource:
-    """The stored messages table as a stream source."""
-    return MessageSource(folder=folder, file_pattern="lidar_messages.parquet")
+def table_source(spark: SparkSession, folder: str) -> MessageSource:
+    """The stored messages table as a stream source, spread over the session's cores."""
+    return MessageSource(folder=folder, file_pattern="lidar_messages.parquet",
+                         min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _outputs(spark: SparkSession, name: str) -> C.CleanerOutputs:
@@ -28,7 +29,7 @@ def _outputs(spark: SparkSession, name: str) -> C.CleanerOutputs:
 def stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw point-topic record delivered by the stream source."""
     root = job_folder(spark, "stream-source")
-    q = (read_message_stream(spark, table_source(folder)).writeStream.format("parquet")
+    q = (read_message_stream(spark, table_source(spark, folder)).writeStream.format("parquet")
          .option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     C.run_until_caught_up([q])
@@ -38,7 +39,7 @@ def stream_source(spark: SparkSession, folder: str) -> DataFrame:
 def stream_clean_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamed message tagged and routed to the clean or dirty branch."""
     root = job_folder(spark, "stream-split")
-    tagged = C.tagged_stream(spark, table_source(folder))
+    tagged = C.tagged_stream(spark, table_source(spark, folder))
     q = (tagged.select("partition", "offset", "branch", "tagged").writeStream.format("parquet")
          .partitionBy("branch").option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
@@ -49,7 +50,7 @@ def stream_clean_split(spark: SparkSession, folder: str) -> DataFrame:
 def stream_topic_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Records the cleaner writes to the clean and dirty topics."""
     out = _outputs(spark, "stream-topics")
-    tagged = C.tagged_stream(spark, table_source(folder))
+    tagged = C.tagged_stream(spark, table_source(spark, folder))
     C.run_until_caught_up([C.start_topic_sink(tagged, out.topics, f"{out.checkpoints}/topics", True)])
     return spark.read.parquet(out.topics.folder).select("topic", "value")
 
@@ -57,7 +58,7 @@ def stream_topic_sink(spark: SparkSession, folder: str) -> DataFrame:
 def stream_file_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the cleaner writes to its clean and dirty folders."""
     out = _outputs(spark, "stream-files")
-    tagged = C.tagged_stream(spark, table_source(folder))
+    tagged = C.tagged_stream(spark, table_source(spark, folder))
     C.run_until_caught_up([C.start_folder_sink(tagged, out.folders, f"{out.checkpoints}/folders", True)])
     return C.read_branch_lines(spark, out.folders)
 
@@ -65,5 +66,5 @@ def stream_file_sink(spark: SparkSession, folder: str) -> DataFrame:
 def clean_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the full cleaner (topics and folders) and return the topic records."""
     out = _outputs(spark, "cleaner")
-    C.run_until_caught_up(C.start_cleaner(spark, table_source(folder), out, available_now=True))
+    C.run_until_caught_up(C.start_cleaner(spark, table_source(spark, folder), out, available_now=True))
     return spark.read.parquet(out.topics.folder).select("topic", "value")

@@ -28,6 +28,10 @@ class MessageSource:
     topic: str = POINT_TOPIC
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
+    #: Spread each micro-batch over at least this many tasks (a round-robin
+    #: shuffle); for landings of few large files.  Kafka sources already
+    #: read one task per topic partition and leave it unset.
+    min_partitions: int | None = None
 
 
 def read_message_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
@@ -52,4 +56,5 @@ def read_message_stream(spark: SparkSession, source: MessageSource) -> DataFrame
         if source.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
         raw = reader.parquet(source.folder)
-    return raw.filter(F.col("topic") == F.lit(source.topic))
+    raw = raw.filter(F.col("topic") == F.lit(source.topic))
+    return raw.repartition(source.min_partitions) if source.min_partitions else raw
