@@ -2,7 +2,7 @@
 
 Every function takes a DataFrame with a string ``value`` column (the message
 text) and works the same on a batch or a streaming DataFrame: each message is
-judged on its own, with no state and no shuffle.
+validated on its own, with no state and no shuffle.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ _READ_COLUMNS = ("_msg", "msg_x", "msg_y", "msg_z", "msg_intensity", "msg_intens
 
 
 def validate_messages(df: DataFrame, rules: R.Rules = R.DEFAULT_RULES, value: str = "value") -> DataFrame:
-    """Add ``reason``: the cleaner's verdict for each message, first failure winning."""
+    """Add ``reason``: the cleaner's decision for each message, first failure winning."""
     read = with_message_fields(df, value, rules)
     return read.withColumn("reason", F.col("msg_reason")).drop(*_READ_COLUMNS)
 

@@ -1,6 +1,6 @@
 """The streaming cleaner: tag every raw point message and deliver both branches.
 
-Each message is judged on its own, so the stream keeps no state and needs
+Each message is validated on its own, so the stream keeps no state and needs
 no shuffle: source, one projection, sinks.  Two sinks run as two queries,
 each with its own checkpoint, so each restarts from where it stopped and
 writes every record exactly once (file sinks) or at least once (Kafka):

@@ -1,6 +1,6 @@
 """A plain-Python statement of the cleaner's rules, used as a brute-force oracle.
 
-It judges one message at a time with ``json.loads`` and explicit reading
+It decides one message at a time with ``json.loads`` and explicit reading
 rules, independent of the Spark expressions under test.
 """
 
@@ -60,7 +60,7 @@ def _int(v):
     raise Unreadable(v)
 
 
-def judge(value):
+def decide(value):
     """Return ``(reason, fields)`` for one message text."""
     if value is None:
         return "json_parse_error", None
@@ -93,7 +93,7 @@ def judge(value):
 
 
 def tagged(value):
-    reason, _ = judge(value)
+    reason, _ = decide(value)
     result = "clean" if reason == "valid" else "dirty"
     if reason == "json_parse_error":
         return {"_clean_result": result, "_clean_reason": reason}

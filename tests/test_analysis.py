@@ -6,15 +6,15 @@ import math
 import pytest
 
 from scanvox.plans import messages as plans
-from tests.message_model import judge
+from tests.message_model import decide
 
 
 def test_clean_point_features_match_model(spark, odd):
     feats = plans.clean_point_features(spark, odd).collect()
     raw = {(r.partition, r.offset): r.value for r in plans.point_messages(spark, odd).collect()}
-    assert len(feats) == sum(1 for r in plans.point_messages(spark, odd).collect() if judge(r.value)[0] == "valid")
+    assert len(feats) == sum(1 for r in plans.point_messages(spark, odd).collect() if decide(r.value)[0] == "valid")
     for f in feats:
-        reason, (x, y, z, i, c) = judge(raw[(f.partition, f.offset)])
+        reason, (x, y, z, i, c) = decide(raw[(f.partition, f.offset)])
         obj = json.loads(raw[(f.partition, f.offset)])
         assert reason == "valid"
         assert (f.x, f.y, f.z) == (x, y, z)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from scanvox.operators import messages as M
 from scanvox.session import allow_repeated_json_keys
-from tests.message_model import judge, tagged
+from tests.message_model import decide, tagged
 
 WS = st.sampled_from(["", " ", "\t", "\n", "  ", " "])
 NUMBER = st.one_of(
@@ -69,6 +69,6 @@ def test_random_messages_agree_with_model(spark, batch):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
     rows = {r.i: r for r in M.tag_records(df).collect()}
     for i, text in enumerate(texts):
-        want = judge(text)[0]
+        want = decide(text)[0]
         assert rows[i].clean_reason == want, (text, rows[i].clean_reason, want)
         assert _same(json.loads(rows[i].tagged), tagged(text)), (text, rows[i].tagged)

@@ -9,7 +9,7 @@ import pytest
 from scanvox.operators import messages as M
 from scanvox.plans import messages as plans
 from scanvox.session import allow_repeated_json_keys
-from tests.message_model import judge, tagged
+from tests.message_model import decide, tagged
 
 BASE = {"x": 1, "y": 2, "z": 3, "intensity": 10, "classification": 1}
 
@@ -102,7 +102,7 @@ def test_case_reason_and_tags(case_rows, i):
     value, want = CASES[i]
     row = case_rows[i]
     assert row.clean_reason == want
-    assert judge(value)[0] == want
+    assert decide(value)[0] == want
     assert row.clean_result == ("clean" if want == "valid" else "dirty")
     assert _same_json(json.loads(row.tagged), tagged(value))
 
@@ -129,7 +129,7 @@ def test_whole_table_matches_brute_force(spark, request, table):
     assert rows
     mismatches = []
     for r in rows:
-        want = judge(r.value)[0]
+        want = decide(r.value)[0]
         if r.clean_reason != want or not _same_json(json.loads(r.tagged), tagged(r.value)):
             mismatches.append((r.value, r.clean_reason, want))
     assert not mismatches, mismatches[:5]
@@ -157,7 +157,7 @@ def test_coerce_points_matches_model(spark, odd):
         ["topic", "partition", "offset"],
     ).collect()
     for r in rows:
-        reason, fields = judge(r.value)
+        reason, fields = decide(r.value)
         assert r.readable == (reason not in ("parse_error", "json_parse_error")), r.value
         if r.readable:
             got = (r.x, r.y, r.z, r.intensity)
@@ -172,7 +172,7 @@ def test_quarantine_keeps_raw_text(spark, odd):
     assert q
     for r in q:
         assert json.loads(r.tagged) == {"_clean_result": "dirty", "_clean_reason": "json_parse_error"}
-        assert judge(r.value)[0] == "json_parse_error"
+        assert decide(r.value)[0] == "json_parse_error"
 
 
 def test_validation_plan_stays_in_the_jvm(spark, small):
