@@ -16,3 +16,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# The Python code that runs inside tasks (PLY record decoding, colour-scale
+# parsing) is pickled by value and shipped with each task, so executors do
+# not need this package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

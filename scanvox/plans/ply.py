@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,33 +60,42 @@ def write_point_tables(spark: SparkSession, files: DataFrame, out: str) -> None:
 
     Files are grouped by their property list so each group is one
     distributed write with one schema; there are as many groups as distinct
-    headers, a handful.  Of files sharing a stem, the greatest path wins.
-    List properties are left out.  Files without vertices get an empty
-    table, written one by one; they are rare.
+    headers, a handful, and their writes run as concurrent jobs.  Groups are
+    picked by filtering on each file's parsed header, so file contents are
+    never joined or shuffled before decoding.  Of files sharing a stem, the
+    greatest path wins.  List properties are left out.  Files without
+    vertices get an empty table, written one by one; they are rare.
     """
-    laid = ply.with_layout(_ply_only(files).select("path", "content"))
+    stem = F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", "")
+    laid = ply.with_layout(_ply_only(files).select("path", "content")).withColumn("_stem", stem)
     heads = laid.filter(F.col("_layout.ok")).select(
-        "path", F.col("_layout.props").alias("props"), F.col("_layout.vertex_count").alias("vertex_count"),
-        F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", "").alias("stem"),
+        "path", "_stem", F.col("_layout.props").alias("props"), F.col("_layout.vertex_count").alias("n")
     )
-    winners = heads.groupBy("stem").agg(F.max("path").alias("path"))
-    chosen = heads.join(winners, ["stem", "path"], "left_semi")
-    for (props,) in chosen.select("props").distinct().collect():
+    winners = heads.groupBy("_stem").agg(F.max("path").alias("path"))
+    chosen = heads.join(winners, ["_stem", "path"], "left_semi")
+    groups = chosen.groupBy("props").agg(F.collect_list(F.when(F.col("n") == 0, F.col("_stem"))).alias("empty"))
+    eligible = laid.join(winners, ["_stem", "path"], "left_semi")
+
+    def write_group(props: str | None, empty: list[str]) -> None:
         if props is None:
             target = list(ply.STANDARD)
         else:
             target = [(n, SPARK_TYPES[t]) for n, t in json.loads(props) if isinstance(t, str)]
-        subset = files.join(chosen.filter(F.col("props").eqNullSafe(F.lit(props))).select("path"), "path", "left_semi")
-        rows = ply.decode_vertices(subset, target).withColumn(
+        group = eligible.filter(F.col("_layout.props").eqNullSafe(F.lit(props)))
+        rows = ply.decode_laid(group, target).withColumn(
             "file_name", F.concat(F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", ""), F.lit(".parquet"))
         )
-        rows.drop("path", "vertex_index").write.mode("append").partitionBy("file_name").parquet(out)
-        # A readable file without vertices still gets its (empty) table; a
-        # partitioned write creates no folder for it.
-        empty = chosen.filter(F.col("props").eqNullSafe(F.lit(props)) & (F.col("vertex_count") == 0))
+        (rows.drop("path", "vertex_index").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name").parquet(out))
+        # A partitioned write creates no folder for a file without vertices.
         schema = ", ".join(f"`{c}` {t}" for c, t in target)
-        for r in empty.collect():
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/file_name={r.stem}.parquet")
+        for name in empty:
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/file_name={name}.parquet")
+
+    todo = [(r.props, list(r.empty)) for r in groups.collect()]
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(todo)))) as pool:
+        for done in [pool.submit(write_group, props, empty) for props, empty in todo]:
+            done.result()
 
 
 def ingest_ply_files(spark: SparkSession, folder: str) -> DataFrame:

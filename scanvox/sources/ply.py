@@ -17,7 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from scanvox.operators import ply
+from scanvox.operators.ply import (
+    CHUNK_BYTES,
+    FORMATS,
+    HEAD_BYTES,
+    STANDARD,
+    PlyError,
+    decode_records,
+    decode_whole,
+    parse_header,
+    target_schema,
+)
 from scanvox.session import local_path
 
 
@@ -53,7 +63,7 @@ class PlyPartition(InputPartition):
 class PlyReader(DataSourceReader):
     def __init__(self, options: dict):
         self.root = local_path(options["path"])
-        self.chunk_bytes = int(options.get("chunk_bytes", ply.CHUNK_BYTES))
+        self.chunk_bytes = int(options.get("chunk_bytes", CHUNK_BYTES))
 
     def _files(self) -> list[str]:
         if os.path.isfile(self.root):
@@ -65,15 +75,15 @@ class PlyReader(DataSourceReader):
         for path in self._files():
             size = os.path.getsize(path)
             with open(path, "rb") as f:
-                head = f.read(ply.HEAD_BYTES)
+                head = f.read(HEAD_BYTES)
             try:
-                header = ply.parse_header(head, complete=len(head) >= size)
-            except ply.PlyError:
+                header = parse_header(head, complete=len(head) >= size)
+            except PlyError:
                 continue
-            if header is None or ply.FORMATS.get(header.fmt) is None or not all(e.fixed for e in header.elements):
+            if header is None or FORMATS.get(header.fmt) is None or not all(e.fixed for e in header.elements):
                 parts.append(PlyPartition(path))
                 continue
-            order = ply.FORMATS[header.fmt]
+            order = FORMATS[header.fmt]
             offset, vertex_offset = header.body_start, None
             for e in header.elements:
                 if e.name == "vertex":
@@ -90,18 +100,18 @@ class PlyReader(DataSourceReader):
         return parts
 
     def read(self, partition: PlyPartition) -> Iterator[pa.RecordBatch]:
-        target = list(ply.STANDARD)
+        target = list(STANDARD)
         uri = "file:" + partition.path
         if partition.whole:
             with open(partition.path, "rb") as f:
-                out = ply.decode_whole(uri, f.read(), target)
+                out = decode_whole(uri, f.read(), target)
             if out is not None:
                 yield out
             return
         with open(partition.path, "rb") as f:
             f.seek(partition.offset + partition.start * partition.record_size)
             data = f.read(partition.count * partition.record_size)
-        yield ply.decode_records(uri, partition.start, data, partition.fmt, partition.props, target)
+        yield decode_records(uri, partition.start, data, partition.fmt, partition.props, target)
 
 
 class PlyDataSource(DataSource):
@@ -120,13 +130,13 @@ class PlyDataSource(DataSource):
         return "ply"
 
     def schema(self) -> str:
-        return ply.target_schema(list(ply.STANDARD))
+        return target_schema(list(STANDARD))
 
     def reader(self, schema) -> PlyReader:
         return PlyReader(self.options)
 
 
-def read_ply(spark: SparkSession, root: str, chunk_bytes: int = ply.CHUNK_BYTES) -> DataFrame:
+def read_ply(spark: SparkSession, root: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Vertices of every PLY file below ``root`` through the ``ply`` data source."""
     spark.dataSource.register(PlyDataSource)
     return spark.read.format("ply").option("chunk_bytes", str(chunk_bytes)).load(root)

@@ -161,3 +161,22 @@ def test_ply_data_source_matches_decoder(spark, tmp_path, chunk):
     assert got.columns == want.columns
     assert got.count() == want.count() == 120 + 30 + 7
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_tasks_run_without_the_package_on_executor_paths(tmp_path, small):
+    import os
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys; sys.path.insert(0, %r)\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "from scanvox.plans import ply, lookups\n"
+        "print('rows', ply.ply_scan(spark, %r).count(), lookups.color_scale_scan(spark, %r).count())\n"
+    ) % (repo, small, small)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True,
+                         timeout=600)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "rows " in out.stdout
