@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanvox.functions import rules as R
 from scanvox.functions import text as T
 from scanvox.operators import ply
 from scanvox.operators import points as P
@@ -99,20 +100,40 @@ def write_point_tables(spark: SparkSession, files: DataFrame, out: str) -> None:
 
 
 def ingest_ply_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Convert every PLY file to a table and report each file's outcome."""
+    """Convert every PLY file to a table and report each file's outcome.
+
+    Under a new job folder: ``tables/file_name=<stem>.parquet`` per file,
+    ``files`` (path, stem, status, vertices) and ``summary`` (files,
+    converted, success).  Returns the per-file report as written.
+    """
     files = _files(spark, folder)
-    write_point_tables(spark, files, job_folder(spark, "point-tables"))
-    return file_report(files)
+    root = job_folder(spark, "ply-ingest")
+    write_point_tables(spark, files, f"{root}/tables")
+    report = file_report(files)
+    report.write.mode("overwrite").parquet(f"{root}/files")
+    written = spark.read.parquet(f"{root}/files")
+    written.agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("status") == "ok").alias("converted")
+    ).withColumn("success", (F.col("files") > 0) & (F.col("converted") == F.col("files"))).coalesce(1).write.mode(
+        "overwrite").parquet(f"{root}/summary")
+    return written.select("path", "stem", "status", "vertices")
 
 
 def scan_to_voxels(spark: SparkSession, folder: str) -> DataFrame:
     """Raw PLY files all the way to the voxel table.
 
-    Decode, validate (a missing intensity or class counts as absent), derive
-    features and average per 0.1-unit voxel; the voxel table is written and
-    read back.
+    Under a new job folder: ``files`` reports each file (unreadable ones
+    with status ``error``); ``points`` holds every decoded vertex with its
+    validation reason, partitioned into ``branch=clean`` and ``branch=dirty``
+    (a missing intensity or class counts as absent); ``voxels`` holds the
+    means per 0.1-unit voxel of the clean points, read from the clean
+    partition only.  Returns the voxel table as read back.
     """
-    points = ply_scan(spark, folder)
-    voxels = V.voxel_means(P.clean_points(points))
-    back, _ = overwrite_and_read_back(voxels, job_folder(spark, "scan-voxels"))
+    root = job_folder(spark, "scan-voxels")
+    files = _files(spark, folder)
+    file_report(files).write.mode("overwrite").parquet(f"{root}/files")
+    points = P.validate_point_table(ply.decode_vertices(files)).withColumn("branch", R.clean_result(F.col("reason")))
+    points.write.mode("overwrite").partitionBy("branch").parquet(f"{root}/points")
+    clean = spark.read.parquet(f"{root}/points").filter(F.col("branch") == R.CLEAN).drop("branch", "reason")
+    back, _ = overwrite_and_read_back(V.voxel_means(clean), f"{root}/voxels")
     return back
