@@ -126,9 +126,14 @@ def publish_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_scan_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish everything to a topic landing folder; returns the messages as landed."""
-    target = TopicTarget(folder=job_folder(spark, "topics"))
-    send(outgoing_messages(spark, folder), target)
+    """Publish everything to a topic landing folder; returns the messages as landed.
+
+    The per-file report (rows available, selected, delivered, failed) is
+    written next to the landing as ``report``.
+    """
+    root = job_folder(spark, "publish")
+    target = TopicTarget(folder=f"{root}/topics")
+    publish_tables(spark, folder, target).write.mode("overwrite").parquet(f"{root}/report")
     return landed(spark, target).select("topic", "file_name", "value")
 
 

@@ -152,9 +152,15 @@ def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def voxel_parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite the voxel table in storage and read it back."""
-    out = job_folder(spark, "voxel-table")
-    back, _ = overwrite_and_read_back(voxel_means(spark, folder), out)
+    """Overwrite the voxel table in storage and read it back.
+
+    The row count and schema of the table as read back are written beside
+    it as ``report`` (rows, schema in DDL form).
+    """
+    root = job_folder(spark, "voxel-sink")
+    back, _ = overwrite_and_read_back(voxel_means(spark, folder), f"{root}/voxels")
+    spark.createDataFrame([(back.count(), back.schema.simpleString())], "rows bigint, schema string").write.mode(
+        "overwrite").parquet(f"{root}/report")
     return back
 
 
