@@ -167,3 +167,32 @@ SELECT file_name, source_file, vertex_index,
                               file_name COLLATE "C", source_file COLLATE "C", vertex_index) - 1 AS seq
 FROM n
 """
+
+_STEM_SQL = """CASE WHEN regexp_extract({p}, '([^/]*)$', 1) LIKE '%.%'
+  THEN regexp_extract(regexp_extract({p}, '([^/]*)$', 1), '^(.*)\\.[^.]*$', 1)
+  ELSE regexp_extract({p}, '([^/]*)$', 1) END"""
+
+ROUTE_FILES_SQL = f"""
+WITH names AS (
+  SELECT {_STEM_SQL.format(p="source_file")} || '.parquet' AS file_name FROM scan_points
+  UNION SELECT {_STEM_SQL.format(p="path")} || '_metadata.parquet' FROM class_lines
+  UNION SELECT {_STEM_SQL.format(p="path")} || '_colorscale.parquet' FROM color_scale_docs)
+SELECT DISTINCT file_name,
+  CASE WHEN file_name LIKE '%metadata%' OR file_name LIKE '%colorscale%' THEN 'lidar-metadata'
+       ELSE 'lidar-stream' END AS topic
+FROM names
+"""
+
+UNION_MESSAGES_SQL = f"""
+WITH c AS ({CAP_ROWS_PER_FILE_SQL}),
+p AS (
+  SELECT DISTINCT s.source_file, s.vertex_index,
+    list_sort(list_filter(['x', 'y', 'z', 'intensity', 'red', 'green', 'blue', 'classification'],
+      lambda name, i: [s.x, s.y, s.z, s.intensity, s.red, s.green, s.blue, s.classification][i] IS NOT NULL)) AS keys,
+    {_STEM_SQL.format(p="s.source_file")} || '.parquet' AS file_name
+  FROM scan_points s)
+SELECT CASE WHEN p.file_name LIKE '%metadata%' OR p.file_name LIKE '%colorscale%' THEN 'lidar-metadata'
+            ELSE 'lidar-stream' END AS topic,
+  c.source_file, p.keys
+FROM c JOIN p ON c.source_file = p.source_file AND c.vertex_index = p.vertex_index
+"""

@@ -106,3 +106,11 @@ def test_publish_report_delivers_everything(spark, odd):
         assert r.rows_selected <= r.rows_available
     sent = plans.publish_scan_messages(spark, odd)
     assert sent.count() == sum(r.rows_delivered for r in report)
+
+
+@pytest.mark.parametrize("table", ["odd", "medium"])
+@pytest.mark.parametrize("name", ["route_files", "union_messages"])
+def test_routes_and_keys_match_sql(spark, request, table, name):
+    folder = request.getfixturevalue(table)
+    sql = {"route_files": plans.ROUTE_FILES_SQL, "union_messages": plans.UNION_MESSAGES_SQL}[name]
+    check(getattr(plans, name)(spark, folder), folder, sql)
