@@ -92,6 +92,50 @@ def start_cleaner(
     ]
 
 
+def write_batch(tagged: DataFrame, batch_id: int, outputs: CleanerOutputs) -> None:
+    """Write one micro-batch to both outputs of the cleaner.
+
+    Each batch goes to its own ``batch=<id>`` folders with overwrite, so a
+    batch replayed after a failure replaces its earlier, possibly partial,
+    output: the folders stay exactly-once.  Kafka records of a replayed
+    batch may be sent twice (at-least-once, as any Kafka sink).
+    """
+    tagged = tagged.persist()
+    try:
+        records = as_topic_records(tagged)
+        if outputs.topics.bootstrap_servers is not None:
+            (records.write.format("kafka")
+             .option("kafka.bootstrap.servers", outputs.topics.bootstrap_servers).save())
+        else:
+            records.write.mode("overwrite").partitionBy("topic").parquet(
+                f"{outputs.topics.folder}/batch={batch_id}")
+        as_lines(tagged).write.mode("overwrite").partitionBy("branch").text(f"{outputs.folders}/batch={batch_id}")
+    finally:
+        tagged.unpersist()
+
+
+def start_single_read_cleaner(
+    spark: SparkSession,
+    source: MessageSource,
+    outputs: CleanerOutputs,
+    available_now: bool = False,
+    rules: R.Rules = R.DEFAULT_RULES,
+) -> StreamingQuery:
+    """Run the cleaner as one query that reads the source once per micro-batch.
+
+    Both outputs are written from ``foreachBatch`` (see ``write_batch``);
+    compared with ``start_cleaner`` this halves the reads of the source,
+    at the price of holding each micro-batch in executor memory while it is
+    written twice.
+    """
+    tagged = tagged_stream(spark, source, rules)
+    writer = tagged.writeStream.option("checkpointLocation", f"{outputs.checkpoints}/single").foreachBatch(
+        lambda df, batch_id: write_batch(df, batch_id, outputs)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
+    return writer.start()
+
+
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:
     """Wait for ``available_now`` queries to finish; raise if one failed."""
     for q in queries:
