@@ -18,6 +18,7 @@ from scanvox.operators.lookups import class_dedup, class_scan
 from scanvox.plans.lookups import CLASS_DEDUP_SQL
 from scanvox.session import job_folder
 from scanvox.sinks.files import overwrite_and_read_back
+from scanvox.sources import tables
 from scanvox.sources.tables import read_table
 
 KEY = ("source_file", "vertex_index")
@@ -147,8 +148,8 @@ def class_distribution(spark: SparkSession, folder: str, class_list: str = STAND
 
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored point table read back in full."""
-    return _points(spark, folder)
+    """The stored point table read back in full, with its stored schema."""
+    return tables.parquet_scan(spark, tables.table_path(folder, "scan_points"))
 
 
 def voxel_parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
