@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -35,3 +36,15 @@ def spread(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def parquet_scan_with_position(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet with each row's ``file_path`` and 0-based ``row_index`` in its file.
+
+    Parquet keeps rows in write order, so ``(file_path, row_index)`` is the
+    order a file-by-file reader would see; it comes from the scan's hidden
+    metadata columns, at no extra pass.
+    """
+    df = spark.read.parquet(path)
+    return df.select("*", F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.row_index").alias("row_index"))
