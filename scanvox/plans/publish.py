@@ -91,13 +91,15 @@ def publish_report_of(spark: SparkSession, folder: str, n: int, delivered: DataF
     Only point-topic tables are capped.  Without a delivery count (a Kafka
     write, which succeeds whole or raises) delivered equals selected.
     """
-    points = _points(spark, folder)
+    # The cap keeps exactly min(rows, n) rows of each point file, so the
+    # selected rows follow from one count per source file.
+    per_file = _points(spark, folder).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     name = PB.table_name(F.col("source_file"))
-    available = points.groupBy(name.alias("file_name")).agg(F.count(F.lit(1)).alias("rows_available"))
-    selected = PB.cap_rows_per_file(points, n).groupBy(name.alias("file_name")).agg(
-        F.count(F.lit(1)).alias("rows_selected")
+    is_capped = (PB.topic_for(name) == F.lit(POINT_TOPIC)) & F.lit(n > 0)
+    kept = F.when(is_capped, F.least(F.col("rows"), F.lit(n))).otherwise(F.col("rows"))
+    scans = per_file.groupBy(name.alias("file_name")).agg(
+        F.sum("rows").alias("rows_available"), F.sum(kept).alias("rows_selected")
     )
-    scans = available.join(selected, "file_name", "left")
     lookups = _lookup_names(spark, folder).select(
         F.col("output_file").alias("file_name"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows_available"),

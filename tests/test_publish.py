@@ -114,3 +114,13 @@ def test_routes_and_keys_match_sql(spark, request, table, name):
     folder = request.getfixturevalue(table)
     sql = {"route_files": plans.ROUTE_FILES_SQL, "union_messages": plans.UNION_MESSAGES_SQL}[name]
     check(getattr(plans, name)(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("n", [1, 100])
+def test_report_selected_rows_equal_the_cap(spark, odd, n):
+    from pyspark.sql import functions as F
+    report = {r.file_name: r.rows_selected for r in plans.publish_report_of(spark, odd, n, None).collect()}
+    capped = PB.cap_rows_per_file(spark.read.parquet(f"{odd}/scan_points.parquet"), n)
+    counts = capped.groupBy(PB.table_name(F.col("source_file")).alias("f")).agg(F.count(F.lit(1)).alias("c"))
+    for r in counts.collect():
+        assert report[r.f] == r.c
