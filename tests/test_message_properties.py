@@ -10,7 +10,7 @@ from scanvox.operators import messages as M
 from scanvox.session import allow_repeated_json_keys
 from tests.message_model import decide, tagged
 
-WS = st.sampled_from(["", " ", "\t", "\n", "  ", " "])
+WS = st.sampled_from(["", " ", "\t", "\n", " \u00a0", "\u2003"])
 NUMBER = st.one_of(
     st.integers(min_value=-10**40, max_value=10**40),
     st.integers(min_value=-3000, max_value=70000),
