@@ -62,9 +62,10 @@ def write_point_tables(spark: SparkSession, files: DataFrame, out: str) -> None:
     Files are grouped by their property list so each group is one
     distributed write with one schema; there are as many groups as distinct
     headers, a handful, and their writes run as concurrent jobs.  Groups are
-    picked by filtering on each file's parsed header, so file contents are
-    never joined or shuffled before decoding.  Of files sharing a stem, the
-    greatest path wins.  List properties are left out.  Files without
+    picked by filtering on each file's parsed header.  Of files sharing a
+    stem, the greatest path wins: file rows meet only a table of one row per
+    stem, which adaptive execution broadcasts when its measured size is
+    small, so contents are not shuffled.  List properties are left out.  Files without
     vertices get an empty table, written one by one; they are rare.
     """
     stem = F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", "")
