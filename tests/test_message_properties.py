@@ -60,7 +60,7 @@ def _same(a, b):
     return a == b
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck),
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck),
           phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(st.lists(st.tuples(MESSAGE, DAMAGE), min_size=30, max_size=80))
 def test_random_messages_agree_with_model(spark, batch):
