@@ -41,9 +41,13 @@ def read_message_stream(spark: SparkSession, source: MessageSource) -> DataFrame
     are kept like any other.  Rate limits bound the size of each micro-batch.
     """
     if source.bootstrap_servers is not None:
+        # Consumer groups are named "<topic>-cleaner-..."; a prefix rather
+        # than a fixed group id, because queries sharing a group id would
+        # each receive only part of the topic.
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", source.bootstrap_servers)
-                  .option("subscribe", source.topic))
+                  .option("subscribe", source.topic)
+                  .option("groupIdPrefix", f"{source.topic}-cleaner"))
         if source.max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", source.max_offsets_per_trigger)
         raw = reader.load().select(
