@@ -39,3 +39,11 @@ def test_parquet_scan_with_position(spark, tmp_path):
     got = parquet_scan_with_position(spark, str(tmp_path / "t")).collect()
     assert sorted(r.row_index for r in got) == list(range(50))
     assert all(r.row_index == r.id for r in got) and len({r.file_path for r in got}) == 1
+
+
+def test_command_line_runs_a_job(spark, small, tmp_path):
+    from scanvox.__main__ import jobs, main
+    assert {"voxel_means", "reason_counts", "ply_scan", "clean_message_stream"} <= set(jobs())
+    assert main(["reason_counts", small, str(tmp_path / "out"), "--format", "json"]) == 0
+    got = spark.read.json(str(tmp_path / "out"))
+    assert set(got.columns) == {"reason", "messages"} and got.count() > 0
