@@ -48,11 +48,13 @@ def test_approx_distinct_voxels_within_five_percent(spark, medium):
     assert exact > 0 and abs(approx - exact) <= 0.05 * exact
 
 
-def test_preview_rows_come_from_features(spark, small):
-    feats = S.select_features(spark, small)
-    rows = S.preview(spark, small, 5).collect()
-    assert len(rows) == min(5, feats.count())
-    assert feats.subtract(S.preview(spark, small, 5)).count() == feats.distinct().count() - len(set(rows))
+@pytest.mark.parametrize("n", [1, 5, 20])
+def test_preview_rows_come_from_features(spark, odd, n):
+    feats = S.select_features(spark, odd)
+    shown = S.preview(spark, odd, n).cache()
+    assert shown.count() == min(n, feats.count())
+    # Each shown row occurs in the features at least as often as it is shown.
+    assert shown.exceptAll(feats).count() == 0
 
 
 def test_voxel_means_has_one_exchange(spark, small):
