@@ -1,6 +1,5 @@
 """PLY decoding: round trips through every encoding, split sizes and bad files."""
 
-import math
 import struct
 
 import numpy as np
