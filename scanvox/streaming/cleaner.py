@@ -1,14 +1,19 @@
 """The streaming cleaner: tag every raw point message and deliver both branches.
 
 Each message is validated on its own, so the stream keeps no state and needs
-no shuffle: source, one projection, sinks.  Two sinks run as two queries,
-each with its own checkpoint, so each restarts from where it stopped and
-writes every record exactly once (file sinks) or at least once (Kafka):
+no shuffle: source, one projection, sinks (a landing of few large files may
+ask the source to spread each micro-batch, see ``MessageSource``).  Two
+sinks run as two queries, each with its own checkpoint, so each restarts
+from where it stopped and writes every record exactly once (file sinks) or
+at least once (Kafka):
 
 * a topic sink: clean records to ``lidar-clean``, dirty ones to
   ``lidar-dirty``, the tagged JSON text as the message value;
 * a folder sink: the tagged text as JSON lines, one folder per branch
   (``branch=clean`` and ``branch=dirty``).
+
+``start_single_read_cleaner`` is the alternative that reads each micro-batch
+once and writes both outputs from ``foreachBatch``.
 """
 
 from __future__ import annotations
