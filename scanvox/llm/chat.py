@@ -22,7 +22,9 @@ from pyspark.sql import types as T
 CONTROL = re.compile(r"([<\[])(\\*/?(?:s>|INST\]))")
 ESCAPED = r"([<\[])\\(\\*/?(?:s>|INST\]))"
 
-TURNS = T._parse_datatype_string("array<struct<role:string,start:int,end:int,target:boolean,repeated:boolean>>")
+TURNS = T.ArrayType(T.StructType([
+    T.StructField("role", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
+    T.StructField("target", T.BooleanType()), T.StructField("repeated", T.BooleanType())]))
 
 
 def escape(text: str) -> str:
