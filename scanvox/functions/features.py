@@ -91,13 +91,15 @@ def round_half_away(q: Column) -> Column:
     Equal to Spark's ``round`` on doubles, which rounds the shortest decimal
     form of the value: a double and its shortest decimal form can never lie
     on opposite sides of a representable half.  Written with ``floor`` and
-    an exact fraction (``q - floor(q)`` is exact below 2^52), it avoids a
-    decimal conversion per value.  Callers keep ``q`` finite and bounded.
+    an exact fraction (exact below 2^52), it avoids a
+    decimal conversion per value.  The size is rounded and the sign put back,
+    as the fraction of a small negative value would not be exact.  Callers
+    keep ``q`` finite and bounded.
     """
-    f = F.floor(q)
-    frac = q - f
-    up = F.when(q >= 0, frac >= F.lit(0.5)).otherwise(frac > F.lit(0.5))
-    return f + up.cast("bigint")
+    size = F.abs(q)
+    whole = F.floor(size)
+    rounded = whole + (size - whole >= F.lit(0.5)).cast("bigint")
+    return F.when(q < 0, -rounded).otherwise(rounded)
 
 
 def voxel_index(coord: str | Column, size: float = VOXEL_SIZE) -> Column:

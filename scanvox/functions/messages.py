@@ -34,7 +34,7 @@ NONFINITE_MARK = "\u0000"
 # One JSON string literal, or a bare NaN/Infinity/-Infinity in value position
 # (after ':', '[' or ',' and before ',', '}', ']' or the end of the text).
 _STRING_OR_NONFINITE = (
-    '("(?:[^"\\\\]|\\\\.)*")'
+    '("(?:[^"\\\\]|\\\\.)*+")'
     "|([:\\[,][ \\t\\n\\r]*)(-?Infinity|NaN)(?=[ \\t\\n\\r]*(?:[,}\\]]|$))"
 )
 _MARK = "\u0001"
@@ -120,6 +120,11 @@ def _nonfinite(s: Column) -> Column:
     )
 
 
+def nonfinite_number(f: Column) -> Column:
+    """NaN or an infinity that a message gave as a bare token; null for any other field."""
+    return _nonfinite(F.try_variant_get(f, "$", "string"))
+
+
 def _decimal_text_value(t: Column) -> Column:
     """Value of stripped decimal-number text (nan/inf words allowed), else null."""
     w = F.lower(t)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scanvox.functions import rules as R
 from scanvox.functions.messages import (
+    nonfinite_number,
     field,
     is_number,
     number_of,
@@ -145,5 +146,5 @@ def decode_metadata(df: DataFrame, value: str = "value") -> DataFrame:
         F.when(is_class & (cid == F.floor(cid)), cid.try_cast("bigint")).alias("class_id"),
         F.when(is_class, F.try_variant_get(field(v, "class_name"), "$", "string")).alias("class_name"),
         *[F.when(is_color, number(c).try_cast("bigint")).alias(c) for c in ("r", "g", "b")],
-        F.when(is_color, number("position")).alias("position"),
+        F.when(is_color, F.coalesce(number("position"), nonfinite_number(field(v, "position")))).alias("position"),
     )

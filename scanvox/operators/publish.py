@@ -41,8 +41,8 @@ def route_files(file_names: DataFrame) -> DataFrame:
     return file_names.select("file_name").distinct().withColumn("topic", topic_for(F.col("file_name")))
 
 
-def cap_rows_per_file(points: DataFrame, n: int = ROW_CAP) -> DataFrame:
-    """Keep the first ``n`` rows by ``vertex_index`` of each point file.
+def cap_rows_per_file(points: DataFrame, n: int = 0) -> DataFrame:
+    """Keep the first ``n`` rows by ``vertex_index`` of each point file, or all without ``n``.
 
     Files routed to the metadata topic are never capped.  The cap never
     gathers a file into one task (see ``first_n_per_group``).
@@ -72,7 +72,7 @@ def point_message(columns: list[str]) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 
-def publish_messages(points: DataFrame, n: int = ROW_CAP) -> DataFrame:
+def publish_messages(points: DataFrame, n: int = 0) -> DataFrame:
     """Messages for the capped point rows: topic, source_file, vertex_index, value."""
     capped = cap_rows_per_file(points, n)
     return capped.select(

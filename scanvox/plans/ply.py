@@ -14,7 +14,7 @@ from scanvox.operators import ply
 from scanvox.operators import points as P
 from scanvox.operators import voxels as V
 from scanvox.session import job_folder
-from scanvox.sinks.files import overwrite_and_read_back
+from scanvox.sinks.files import name_tables, overwrite_and_read_back
 from scanvox.sources.tables import read_table
 
 # Spark types for PLY scalar types when a table keeps every header property;
@@ -56,41 +56,45 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("success", (F.col("files") > 0) & (F.col("converted") == F.col("files")))
 
 
-def write_point_tables(spark: SparkSession, files: DataFrame, out: str) -> None:
+def spark_type(ply_type: str | list) -> str:
+    """Column type of a header property; a list becomes an array of its items."""
+    return SPARK_TYPES[ply_type] if isinstance(ply_type, str) else f"array<{SPARK_TYPES[ply_type[2]]}>"
+
+
+def write_point_tables(spark: SparkSession, files: DataFrame, report: DataFrame, out: str) -> None:
     """Write each readable file's vertices, with all its header properties, as ``<stem>.parquet``.
 
+    ``vertex_index`` keeps the row order of the file.
+
     Files are grouped by their property list so each group is one
     distributed write with one schema; there are as many groups as distinct
     headers, a handful, and their writes run as concurrent jobs.  Groups are
-    picked by filtering on each file's parsed header.  Of files sharing a
-    stem, the greatest path wins: file rows meet only a table of one row per
+    picked by filtering on each file's parsed header.  Of readable files sharing a
+    stem (``report`` says which are), the greatest path wins: file rows meet only a table of one row per
     stem, which adaptive execution broadcasts when its measured size is
-    small, so contents are not shuffled.  List properties are left out.  Files without
+    small, so contents are not shuffled.  Files without
     vertices get an empty table, written one by one; they are rare.
     """
     stem = F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", "")
     laid = ply.with_layout(_ply_only(files).select("path", "content")).withColumn("_stem", stem)
-    heads = laid.filter(F.col("_layout.ok")).select(
+    heads = laid.select(
         "path", "_stem", F.col("_layout.props").alias("props"), F.col("_layout.vertex_count").alias("n")
     )
-    winners = heads.groupBy("_stem").agg(F.max("path").alias("path"))
+    winners = report.filter(F.col("status") == "ok").groupBy(F.col("stem").alias("_stem")).agg(F.max("path").alias("path"))
     chosen = heads.join(winners, ["_stem", "path"], "left_semi")
     groups = chosen.groupBy("props").agg(F.collect_list(F.when(F.col("n") == 0, F.col("_stem"))).alias("empty"))
     eligible = laid.join(winners, ["_stem", "path"], "left_semi")
 
-    def write_group(props: str | None, empty: list[str]) -> None:
-        if props is None:
-            target = list(ply.STANDARD)
-        else:
-            target = [(n, SPARK_TYPES[t]) for n, t in json.loads(props) if isinstance(t, str)]
-        group = eligible.filter(F.col("_layout.props").eqNullSafe(F.lit(props)))
+    def write_group(props: str, empty: list[str]) -> None:
+        target = [(n, spark_type(t)) for n, t in json.loads(props)]
+        group = eligible.filter(F.col("_layout.props") == F.lit(props))
         rows = ply.decode_laid(group, target).withColumn(
             "file_name", F.concat(F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", ""), F.lit(".parquet"))
         )
-        (rows.drop("path", "vertex_index").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.drop("path").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(out))
         # A partitioned write creates no folder for a file without vertices.
-        schema = ", ".join(f"`{c}` {t}" for c, t in target)
+        schema = ", ".join(["vertex_index bigint"] + [f"`{c}` {t}" for c, t in target])
         for name in empty:
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/file_name={name}.parquet")
 
@@ -98,21 +102,21 @@ def write_point_tables(spark: SparkSession, files: DataFrame, out: str) -> None:
     with ThreadPoolExecutor(max_workers=max(1, min(4, len(todo)))) as pool:
         for done in [pool.submit(write_group, props, empty) for props, empty in todo]:
             done.result()
+    name_tables(spark, out, "file_name")
 
 
 def ingest_ply_files(spark: SparkSession, folder: str) -> DataFrame:
     """Convert every PLY file to a table and report each file's outcome.
 
-    Under a new job folder: ``tables/file_name=<stem>.parquet`` per file,
+    Under a new job folder: ``tables/<stem>.parquet`` per file,
     ``files`` (path, stem, status, vertices) and ``summary`` (files,
     converted, success).  Returns the per-file report as written.
     """
     files = _files(spark, folder)
     root = job_folder(spark, "ply-ingest")
-    write_point_tables(spark, files, f"{root}/tables")
-    report = file_report(files)
-    report.write.mode("overwrite").parquet(f"{root}/files")
+    file_report(files).write.mode("overwrite").parquet(f"{root}/files")
     written = spark.read.parquet(f"{root}/files")
+    write_point_tables(spark, files, written, f"{root}/tables")
     written.agg(
         F.count(F.lit(1)).alias("files"), F.count_if(F.col("status") == "ok").alias("converted")
     ).withColumn("success", (F.col("files") > 0) & (F.col("converted") == F.col("files"))).coalesce(1).write.mode(

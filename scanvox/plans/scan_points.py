@@ -152,13 +152,13 @@ def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     return tables.parquet_scan(spark, tables.table_path(folder, "scan_points"))
 
 
-def voxel_parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite the voxel table in storage and read it back.
+def voxel_parquet_sink(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Overwrite the voxel table at ``location``, by default in a new job folder, and read it back.
 
     The row count and schema of the table as read back are written beside
     it as ``report`` (rows, schema in DDL form).
     """
-    root = job_folder(spark, "voxel-sink")
+    root = location or job_folder(spark, "voxel-sink")
     back, _ = overwrite_and_read_back(voxel_means(spark, folder), f"{root}/voxels")
     spark.createDataFrame([(back.count(), back.schema.simpleString())], "rows bigint, schema string").write.mode(
         "overwrite").parquet(f"{root}/report")

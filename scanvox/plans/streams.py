@@ -8,17 +8,23 @@ landing folder of message files is consumed; each job runs with an
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanvox.session import job_folder
 from scanvox.sinks.topics import TopicTarget
 from scanvox.sources.messages import MessageSource, read_message_stream
+from scanvox.sources.tables import read_table, table_path
 from scanvox.streaming import cleaner as C
 
 
 def table_source(spark: SparkSession, folder: str) -> MessageSource:
-    """The stored messages table as a stream source, spread over the session's cores."""
-    return MessageSource(folder=folder, file_pattern="lidar_messages.parquet",
-                         min_partitions=spark.sparkContext.defaultParallelism)
+    """The stored messages table, a single file or a folder of part files, as a stream source.
+
+    A stream takes a plain path for a folder; a pattern that only this table
+    matches works for both.
+    """
+    path = table_path(folder, "lidar_messages")
+    return MessageSource(folder=f"{path[:-1]}[{path[-1]}]")
 
 
 def _outputs(spark: SparkSession, name: str) -> C.CleanerOutputs:
@@ -68,3 +74,32 @@ def clean_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = _outputs(spark, "cleaner")
     C.run_until_caught_up(C.start_cleaner(spark, table_source(spark, folder), out, available_now=True))
     return spark.read.parquet(out.topics.folder).select("topic", "value")
+
+
+def land_in_two_arrivals(spark: SparkSession, folder: str, landing: str):
+    """Return two callables that each land one half of the table in ``landing``."""
+    msgs = read_table(spark, folder, "lidar_messages")
+    lo, hi = msgs.agg(F.min("partition"), F.max("partition")).first()
+    cut = (lo + hi) // 2 if lo is not None else 0
+    first = msgs.filter(F.col("partition") <= cut)
+    rest = msgs.filter((F.col("partition") > cut) | F.col("partition").isNull())
+    return (lambda: first.write.mode("append").parquet(landing),
+            lambda: rest.write.mode("append").parquet(landing))
+
+
+def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Branch lines of a cleaner that stops between two arrivals and resumes from its checkpoints.
+
+    The table lands in two parts, the lower topic partitions first; no row is
+    lost or written twice.
+    """
+    root = job_folder(spark, "stream-restart")
+    landing = f"{root}/landing"
+    outputs = C.CleanerOutputs(TopicTarget(folder=f"{root}/topics"), f"{root}/folders", f"{root}/checkpoints")
+    source = MessageSource(folder=landing)
+    arrive_first, arrive_rest = land_in_two_arrivals(spark, folder, landing)
+    arrive_first()
+    C.run_until_caught_up(C.start_cleaner(spark, source, outputs, available_now=True))
+    arrive_rest()
+    C.run_until_caught_up(C.start_cleaner(spark, source, outputs, available_now=True))
+    return C.read_branch_lines(spark, outputs.folders)
