@@ -7,7 +7,7 @@ validated on its own, with no state and no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanvox.functions import rules as R
@@ -148,3 +148,34 @@ def decode_metadata(df: DataFrame, value: str = "value") -> DataFrame:
         *[F.when(is_color, number(c).try_cast("bigint")).alias(c) for c in ("r", "g", "b")],
         F.when(is_color, F.coalesce(number("position"), nonfinite_number(field(v, "position")))).alias("position"),
     )
+
+
+def arrival_delays(df: DataFrame, width: int = 100_000) -> DataFrame:
+    """Add ``delay``: seconds that each record lies behind the latest one at or before it in its topic partition.
+
+    The running maximum is taken inside ranges of ``width`` offsets and
+    carried over from one range to the next, so that a partition is shared
+    among tasks.
+    """
+    own = df.withColumn("_range", F.floor(F.col("offset") / width))
+    ranges = own.groupBy("partition", "_range").agg(F.max("timestamp").alias("_latest"))
+    before = Window.partitionBy("partition").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.select("partition", "_range", F.max("_latest").over(before).alias("_carried"))
+    within = Window.partitionBy("partition", "_range").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.greatest(F.max("timestamp").over(within), F.col("_carried"))
+    micros = F.unix_micros(latest) - F.unix_micros("timestamp")
+    return own.join(carried, ["partition", "_range"]).withColumn("delay", micros / 1e6).drop("_range", "_carried")
+
+
+def hourly_health(df: DataFrame, late_after: float = 60.0) -> DataFrame:
+    """Messages per UTC hour: all, clean, dirty, late, and the longest delay.
+
+    ``df`` has raw messages; rows with the same partition and offset count once.
+    """
+    once = df.dropDuplicates(["partition", "offset"])
+    checked = arrival_delays(validate_messages(once).select("partition", "offset", "timestamp", "reason"))
+    seconds = F.floor(F.unix_micros("timestamp") / 3_600_000_000) * 3600
+    clean = F.col("reason") == F.lit(R.VALID)
+    return checked.groupBy(F.timestamp_seconds(seconds).alias("hour")).agg(
+        F.count("*").alias("messages"), F.count_if(clean).alias("clean"), F.count_if(~clean).alias("dirty"),
+        F.count_if(F.col("delay") > late_after).alias("late"), F.max("delay").alias("max_delay_seconds"))

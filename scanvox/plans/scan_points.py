@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from scanvox.operators import neighbourhood as N
 from scanvox.operators import points as P
 from scanvox.operators import profile as prof
 from scanvox.operators import voxels as V
@@ -165,6 +166,27 @@ def voxel_parquet_sink(spark: SparkSession, folder: str, location: str | None =
     return back
 
 
+def _distinct_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean points, each vertex once however often its file was ingested."""
+    return _clean(spark, folder).dropDuplicates(["source_file", "vertex_index"])
+
+
+def remove_isolated_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean points without those that have almost no others around them.
+
+    The isolated points are written to a table of their own in a new job folder.
+    """
+    columns = ["source_file", "vertex_index", "x", "y", "z"]
+    kept, isolated = N.split_isolated_points(_distinct_clean(spark, folder).select(*columns))
+    isolated.select(*columns).write.parquet(f"{job_folder(spark, 'isolated-points')}/isolated")
+    return kept.select(*columns)
+
+
+def voxel_shape_features(spark: SparkSession, folder: str) -> DataFrame:
+    """How linear, flat or scattered the clean points of each 1-unit voxel lie."""
+    return N.voxel_shape_features(_distinct_clean(spark, folder))
+
+
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of each stage of the voxel analysis of the clean points.
 
