@@ -60,6 +60,11 @@ def protect_nonfinite(value: Column) -> Column:
     return F.when(suspect, marked).otherwise(value)
 
 
+def rewritten(value: Column) -> Column:
+    """JSON text parsed and written again, with the last value of a repeated key; null if it does not parse."""
+    return F.regexp_replace(F.to_json(F.try_parse_json(protect_nonfinite(value))), '"\\\\u0000(NaN|-?Infinity)"', "$1")
+
+
 def parse_text(text: Column) -> Column:
     """Parse protected message text into a variant (null when it does not parse)."""
     return F.try_parse_json(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 #: Column that keeps the text of a line that is not a JSON object.
 CORRUPT_COLUMN = "_corrupt_record"
@@ -16,7 +17,7 @@ FEATURE_SCHEMA = (
 )
 
 
-def read_jsonl(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_jsonl(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """Read JSON lines, one object per line.
 
     Without ``schema`` the schema is inferred from the data (an extra pass);

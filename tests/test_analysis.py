@@ -42,10 +42,12 @@ def test_voxel_analysis_equals_direct_voxels(spark, odd):
                 assert v == pytest.approx(getattr(a[r.voxel_id], k))
 
 
-def test_jsonl_scan_infers_feature_columns(spark, odd):
+def test_jsonl_scan_infers_message_columns(spark, odd):
     df = plans.jsonl_scan(spark, odd)
-    assert {"x", "y", "z", "distance_from_origin", "brightness_class"} <= set(df.columns)
-    assert df.count() == plans.clean_point_features(spark, odd).count()
+    assert {"x", "y", "z", "intensity", "classification", "_corrupt_record"} <= set(df.columns)
+    texts = plans.point_messages(spark, odd).where("trim(value) != ''").count()
+    rows = df.collect()
+    assert 0 < sum(r._corrupt_record is not None for r in rows) < len(rows) == texts
 
 
 def test_jsonl_reader_keeps_corrupt_lines(spark, tmp_path):
