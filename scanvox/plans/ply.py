@@ -61,48 +61,53 @@ def spark_type(ply_type: str | list) -> str:
     return SPARK_TYPES[ply_type] if isinstance(ply_type, str) else f"array<{SPARK_TYPES[ply_type[2]]}>"
 
 
-def write_point_tables(spark: SparkSession, files: DataFrame, report: DataFrame, out: str) -> None:
+def write_point_tables(spark: SparkSession, files: DataFrame, report: DataFrame, out: str) -> DataFrame:
     """Write each readable file's vertices, with all its header properties, as ``<stem>.parquet``.
 
-    ``vertex_index`` keeps the row order of the file.
+    Returns the written tables: ``file_name``, ``path``, ``props`` (the header's
+    properties as JSON) and ``vertices``.  ``vertex_index`` keeps the row order
+    of the file.
 
     Files are grouped by their property list so each group is one
     distributed write with one schema; there are as many groups as distinct
-    headers, a handful, and their writes run as concurrent jobs.  Groups are
-    picked by filtering on each file's parsed header.  Of readable files sharing a
-    stem (``report`` says which are), the greatest path wins: file rows meet only a table of one row per
-    stem, which adaptive execution broadcasts when its measured size is
-    small, so contents are not shuffled.  Files without
-    vertices get an empty table, written one by one; they are rare.
+    headers, a handful, and their writes run as concurrent jobs.  Of readable
+    files sharing a stem (``report`` says which are), the greatest path wins:
+    file rows meet only a table of one row per stem, which adaptive execution
+    broadcasts when its measured size is small, so contents are not shuffled.
+    Files without vertices get an empty table, written one by one; they are rare.
     """
-    stem = F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", "")
-    laid = ply.with_layout(_ply_only(files).select("path", "content")).withColumn("_stem", stem)
-    heads = laid.select(
-        "path", "_stem", F.col("_layout.props").alias("props"), F.col("_layout.vertex_count").alias("n")
-    )
-    winners = report.filter(F.col("status") == "ok").groupBy(F.col("stem").alias("_stem")).agg(F.max("path").alias("path"))
-    chosen = heads.join(winners, ["_stem", "path"], "left_semi")
-    groups = chosen.groupBy("props").agg(F.collect_list(F.when(F.col("n") == 0, F.col("_stem"))).alias("empty"))
-    eligible = laid.join(winners, ["_stem", "path"], "left_semi")
+    laid = ply.with_layout(_ply_only(files).select("path", "content"))
+    winners = report.filter(F.col("status") == "ok").groupBy("stem").agg(F.max("path").alias("path"))
+    eligible = laid.join(winners, "path")
+    name = F.concat(F.col("stem"), F.lit(".parquet"))
+    eligible.select(name.alias("file_name"), "path", F.col("_layout.props").alias("props"),
+                    F.col("_layout.vertex_count").alias("vertices")).write.parquet(f"{out}-headers")
+    tables = spark.read.parquet(f"{out}-headers")
+    groups = tables.groupBy("props").agg(
+        F.collect_list(F.when(F.col("vertices") == 0, F.col("file_name"))).alias("empty"))
 
     def write_group(props: str, empty: list[str]) -> None:
         target = [(n, spark_type(t)) for n, t in json.loads(props)]
-        group = eligible.filter(F.col("_layout.props") == F.lit(props))
-        rows = ply.decode_laid(group, target).withColumn(
+        rows = ply.decode_laid(eligible.filter(F.col("_layout.props") == F.lit(props)), target).withColumn(
             "file_name", F.concat(F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", ""), F.lit(".parquet"))
         )
         (rows.drop("path").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(out))
         # A partitioned write creates no folder for a file without vertices.
-        schema = ", ".join(["vertex_index bigint"] + [f"`{c}` {t}" for c, t in target])
-        for name in empty:
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/file_name={name}.parquet")
+        for file_name in empty:
+            spark.createDataFrame([], table_schema(props)).write.mode("overwrite").parquet(f"{out}/file_name={file_name}")
 
     todo = [(r.props, list(r.empty)) for r in groups.collect()]
     with ThreadPoolExecutor(max_workers=max(1, min(4, len(todo)))) as pool:
         for done in [pool.submit(write_group, props, empty) for props, empty in todo]:
             done.result()
     name_tables(spark, out, "file_name")
+    return tables
+
+
+def table_schema(props: str) -> str:
+    """Schema of the table written for files whose header has ``props``."""
+    return ", ".join(["vertex_index bigint"] + [f"`{n}` {spark_type(t)}" for n, t in json.loads(props)])
 
 
 def ingest_ply_files(spark: SparkSession, folder: str) -> DataFrame:

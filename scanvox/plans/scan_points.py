@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scanvox.operators import neighbourhood as N
+from scanvox.operators import objects
 from scanvox.operators import points as P
 from scanvox.operators import profile as prof
 from scanvox.operators import voxels as V
@@ -187,6 +188,11 @@ def voxel_shape_features(spark: SparkSession, folder: str) -> DataFrame:
     return N.voxel_shape_features(_distinct_clean(spark, folder))
 
 
+def scan_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Separate objects among the clean points, such as single poles or vehicles, with their bounding boxes."""
+    return objects.scan_objects(_distinct_clean(spark, folder))
+
+
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of each stage of the voxel analysis of the clean points.
 

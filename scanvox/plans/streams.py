@@ -15,6 +15,7 @@ from scanvox.sinks.topics import TopicTarget
 from scanvox.sources.messages import MessageSource, read_message_stream
 from scanvox.sources.tables import read_table, table_path
 from scanvox.streaming import cleaner as C
+from scanvox.streaming.store import read_store, start_store
 
 
 def table_source(spark: SparkSession, folder: str) -> MessageSource:
@@ -103,3 +104,15 @@ def stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     arrive_rest()
     C.run_until_caught_up(C.start_cleaner(spark, source, outputs, available_now=True))
     return C.read_branch_lines(spark, outputs.folders)
+
+
+def clean_point_store(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Bring the daily table of clean points up to date with the landed messages and return it.
+
+    ``location`` names the table and keeps its checkpoint beside it; without
+    one the table lies in a new job folder.
+    """
+    location = location or f"{job_folder(spark, 'point-store')}/points"
+    C.run_until_caught_up([start_store(spark, table_source(spark, folder), location, f"{location}-checkpoint", True)])
+    return read_store(spark, location).select("day", "timestamp", "x", "y", "z", "intensity", "red", "green", "blue",
+                                              "classification")
