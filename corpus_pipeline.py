@@ -17,7 +17,8 @@ from scanvox.llm.language import UNKNOWN, identify_language, learn_languages
 from scanvox.llm.near_duplicates import near_duplicates
 from scanvox.llm.private_data import remove_private_data
 from scanvox.llm.sentence_pieces import default_model, encode_and_decode
-from scanvox.llm.tables import Workspace, without_ids
+from scanvox.llm.tables import without_ids
+from scanvox.sinks.workspace import Workspace
 from scanvox.sources.tables import read_table
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanvox.llm.batches import map_text
-from scanvox.llm.tables import Workspace, if_small
+from scanvox.llm.tables import if_small
 from scanvox.llm.words import Words, WordSplitter, grams, run_hashes
+from scanvox.sinks.workspace import Workspace
 from scanvox.sources.tables import read_table
 
 #: Bits of the fingerprint filter, a table of fixed size that every task gets.

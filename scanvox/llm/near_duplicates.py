@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanvox.llm.batches import map_text
-from scanvox.llm.tables import Workspace, connected_components, if_small, linked_rows
+from scanvox.llm.tables import if_small, linked_rows
 from scanvox.llm.words import Words, WordSplitter, grams, mix, text_bytes
+from scanvox.operators.components import connected_components
+from scanvox.sinks.workspace import Workspace
 from scanvox.sources.tables import read_table
 
 #: Documents and shingles of one block of a cluster; two blocks are compared in one task.

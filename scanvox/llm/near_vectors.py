@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanvox.llm.tables import Workspace, linked_rows
+from scanvox.llm.tables import linked_rows
+from scanvox.sinks.workspace import Workspace
 from scanvox.sources.tables import read_table
 
 #: Vectors of one block; two blocks are compared in one task.

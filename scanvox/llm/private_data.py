@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanvox.llm.tables import Workspace, if_small
+from scanvox.llm.tables import if_small
+from scanvox.sinks.workspace import Workspace
 from scanvox.sources.tables import read_table
 
 # A match begins where its leading run of characters begins or where the last

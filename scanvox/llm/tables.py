@@ -1,75 +1,22 @@
-"""Intermediate tables, size-checked broadcasts and connected components."""
+"""Size-checked broadcasts and links between rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanvox.session import job_folder
+from scanvox.operators.components import connected_components
+from scanvox.sinks.workspace import Workspace
 
 #: Most rows of a narrow table (ids and counts) that a join broadcasts.
 BROADCAST_ROWS = 2_000_000
 
 
-class Workspace:
-    """A new folder in the cluster's shared storage for the tables of one run.
-
-    Writing a table there cuts its lineage, so a lost executor costs only the
-    tasks that were running, and a table used twice is computed once.
-    """
-
-    def __init__(self, df: DataFrame, name: str):
-        self.spark = df.sparkSession
-        self.folder = job_folder(self.spark, name)
-        self.count = 0
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        path = f"{self.folder}/{self.count}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-
 def if_small(df: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table for broadcast when its counted rows are few enough."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
-def connected_components(space: Workspace, edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node with an edge; a component is its smallest node.
-
-    ``edges`` has two ``long`` columns.  Alternates between linking the larger
-    neighbours of each node and linking the smaller ones to the smallest
-    neighbour until nothing changes, which takes few passes even for long
-    chains; minima are combined before they are shuffled, so hubs are cheap.
-    """
-    a, b = edges.columns
-    stars = space.keep(edges.where(F.col(a) != F.col(b))
-                       .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).distinct())
-
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first())
-
-    seen = state(stars)
-    while seen[0]:
-        both = stars.union(stars.select("to", "node"))
-        least = both.groupBy("node").agg(F.least(F.min("to"), F.first("node")).alias("least"))
-        larger = (both.where("to > node").join(least, "node")
-                  .select(F.col("to").alias("node"), F.col("least").alias("to")).where("node != to").distinct())
-        least = larger.groupBy("node").agg(F.min("to").alias("least"))
-        stars = space.keep(larger.join(least, "node")
-                           .select(F.explode(F.array(F.struct("node", F.col("least").alias("to")),
-                                                     F.struct(F.col("to").alias("node"), F.col("least").alias("to"))))
-                                   .alias("edge"))
-                           .select("edge.*").where("node != to").distinct())
-        now = state(stars)
-        if now == seen:
-            break
-        seen = now
-    return stars.select("node", F.col("to").alias("component")).union(
-        stars.select("to", "to").distinct())
-
-
 def linked_rows(space: Workspace, rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(id, component_id, n_links)`` for every row, from links between distinct contents.
 
