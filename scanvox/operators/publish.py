@@ -47,8 +47,12 @@ def cap_rows_per_file(points: DataFrame, n: int = 0) -> DataFrame:
     Files routed to the metadata topic are never capped.  The cap never
     gathers a file into one task (see ``first_n_per_group``).
     """
-    is_point_file = topic_for(table_name(F.col("source_file"))) == F.lit(POINT_TOPIC)
-    return first_n_per_group(points, "source_file", "vertex_index", n, capped=is_point_file)
+    return first_n_per_group(points, "source_file", "vertex_index", n, capped=is_point_file())
+
+
+def is_point_file() -> Column:
+    """Whether the table written for ``source_file`` goes to the point topic."""
+    return topic_for(table_name(F.col("source_file"))) == F.lit(POINT_TOPIC)
 
 
 def _json_number(c: Column) -> Column:
@@ -89,8 +93,8 @@ def message_keys(messages: DataFrame) -> DataFrame:
     return messages.select("topic", "source_file", F.array_sort(keys).alias("keys"))
 
 
-def publish_order(messages: DataFrame) -> DataFrame:
-    """Number messages in publishing order.
+def publish_order(points: DataFrame, n: int = 0) -> DataFrame:
+    """Number the messages of the capped point rows in publishing order.
 
     Point topic first, then metadata; within a topic by table name (byte
     order), then source file, then ``vertex_index``.  ``seq`` runs from 0.
@@ -100,7 +104,8 @@ def publish_order(messages: DataFrame) -> DataFrame:
         "_topic_rank": F.when(topic_for(name) == F.lit(POINT_TOPIC), F.lit(0)).otherwise(F.lit(1)),
         "file_name": name,
     }
-    numbered = global_position(messages.select("source_file", "vertex_index"), "source_file", "vertex_index", keys)
+    numbered = global_position(points.select("source_file", "vertex_index"), "source_file", "vertex_index", keys,
+                               n=n, capped=is_point_file())
     return numbered.select("file_name", "source_file", "vertex_index", "seq")
 
 

@@ -50,9 +50,9 @@ def union_messages(spark: SparkSession, folder: str) -> DataFrame:
     return PB.message_keys(publish_messages(spark, folder))
 
 
-def publish_order(spark: SparkSession, folder: str) -> DataFrame:
+def publish_order(spark: SparkSession, folder: str, n: int = PB.ROW_CAP) -> DataFrame:
     """Published point messages numbered in publishing order."""
-    return PB.publish_order(publish_messages(spark, folder))
+    return PB.publish_order(_points(spark, folder), n)
 
 
 def outgoing_messages(spark: SparkSession, folder: str, n: int = PB.ROW_CAP) -> DataFrame:

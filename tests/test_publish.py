@@ -59,6 +59,16 @@ def test_publish_order_matches_sql(spark, request, table):
     check(plans.publish_order(spark, folder), folder, plans.PUBLISH_ORDER_SQL)
 
 
+def test_capped_positions_skip_the_rows_past_the_cap(spark):
+    from scanvox.operators.ranking import global_position
+    rows = [(k, v) for k in "abc" for v in range(0, 40, 3)] + [("b", 3)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    found = global_position(df, "k", "v", width=4, n=5, capped=df.k != "c").collect()
+    kept = sorted(r for r in rows if r[0] == "a")[:5] + sorted(r for r in rows if r[0] == "b")[:5] + [r for r in rows if r[0] == "c"]
+    assert [(r.k, r.v) for r in sorted(found, key=lambda r: r.seq)] == kept
+    assert sorted(r.seq for r in found) == list(range(len(kept)))
+
+
 def test_global_position_across_buckets(spark):
     from scanvox.operators.ranking import global_position
     rows = [(k, v) for k in ("b", "a") for v in (5, 1, 9, 1, 300, 2)]
