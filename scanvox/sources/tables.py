@@ -25,19 +25,6 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy narrow step at least one task per core of the session.
-
-    A small table stored as a single row group scans as one task, which
-    would leave per-row parsing on one core.  When the scan yields fewer
-    splits than the session's default parallelism, rows are spread
-    round-robin; otherwise (any large input) this is a no-op and adds no
-    shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def parquet_scan_with_position(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet with each row's ``file_path`` and 0-based ``row_index`` in its file.
 

@@ -180,11 +180,3 @@ def test_validation_plan_stays_in_the_jvm(spark, small):
     plan = M.tag_records(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-def test_spread_only_splits_small_inputs(spark, small):
-    from scanvox.sources.tables import spread
-    one = spark.read.parquet(f"{small}/lidar_messages.parquet").coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(many) is many
