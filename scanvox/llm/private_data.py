@@ -3,7 +3,7 @@
 Mail addresses, IP addresses, payment cards and phone numbers are found by
 their form.  Co-occurrence over the whole corpus then tells how much a word
 discloses about one of these values: the probability of the value among all
-surroundings in which the word stands, against its probability anywhere.
+texts that have the word, against its probability anywhere.
 Words that disclose too much are replaced wherever they occur.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanvox.llm.near_duplicates import near_duplicates
 from scanvox.llm.tables import if_small
 from scanvox.sinks.workspace import Workspace
 from scanvox.sources.tables import read_table
@@ -28,8 +29,8 @@ FORMS = {
 TERM = "term"
 KINDS = (*FORMS, TERM)
 
-#: Different surroundings (neighbouring words) in which word and value must stand together.
-LEAST_SURROUNDINGS = 3
+#: Different texts, near copies counted once, in which word and value must occur together.
+LEAST_TEXTS = 3
 #: Probability of the value given the word, and bits gained over its overall probability.
 LEAST_PROBABILITY, LEAST_BITS = 0.5, 3.0
 
@@ -74,44 +75,51 @@ def find_values(df: DataFrame, text: str) -> DataFrame:
         *[f"__{k}{end}" for k in FORMS for end in ("", "_gaps")])
 
 
-def surroundings(df: DataFrame, text: str, *keep: str) -> DataFrame:
-    """One row per word of ``text`` with a hash of the words beside it."""
-    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    beside = lambda k: F.coalesce(F.get("words", F.col("place") + k), F.lit(""))
-    return (df.select(*keep, words.alias("words")).select(*keep, "words", F.posexplode("words").alias("place", "term"))
-            .where(F.length("term") > 2).select(*keep, "term", F.xxhash64(beside(-1), beside(1)).alias("beside")))
+def words(text: Column) -> Column:
+    """Distinct words of a text in lower case."""
+    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), lambda w: w != "")
 
 
 def disclosing_terms(space: Workspace, texts: DataFrame, marked: DataFrame) -> DataFrame | None:
     """``term`` of every word that discloses a value; None when no word can.
 
-    ``marked`` has the ``values`` of each text and the ``lines`` they stand in.
+    ``marked`` has the ``values`` of each text and, where there are any, its other ``words``.
     """
-    lines = (marked.where(F.size("values") > 0).select("lines", F.explode(F.array_distinct("values.value")).alias("value"))
-             .select("value", F.explode("lines").alias("line")).where(F.contains("line", "value")).distinct())
-    together = (surroundings(lines.withColumn("line", F.replace("line", F.col("value"), F.lit(" "))), "line", "value")
-                .groupBy("value", "term").agg(F.count_distinct("beside").alias("both"))
-                .where(F.col("both") >= LEAST_SURROUNDINGS))
-    likely = space.keep(together)
+    held = marked.where(F.size("values") > 0).select("key", "words", F.explode(F.array_distinct("values.value")).alias("value"))
+    repeated = space.keep(held.groupBy("value").agg(F.count_distinct("key").alias("texts"))
+                          .where(F.col("texts") >= LEAST_TEXTS).select("value"))
+    n = repeated.count()
+    if not n:
+        return None
+    groups = near_duplicates(texts.select("key", "text"), "key")
+    copies = space.keep(groups.where("class_id != key").select("key", F.col("class_id").alias("group")).distinct())
+    n_copies = copies.count()
+
+    def grouped(df: DataFrame) -> DataFrame:
+        return df.join(if_small(copies, n_copies), "key", "left").withColumn("group", F.coalesce("group", "key"))
+
+    held = grouped(held.join(if_small(repeated, n), "value"))
+    likely = space.keep(held.select("value", "group", F.explode("words").alias("term")).groupBy("value", "term")
+                        .agg(F.count_distinct("group").alias("both")).where(F.col("both") >= LEAST_TEXTS))
     terms = likely.select("term").distinct()
     n = terms.count()
     if not n:
         return None
-    # Surroundings are counted by sketches, which stay small for the most frequent words.
-    everywhere = (surroundings(texts, "text").join(if_small(terms, n), "term")
-                  .groupBy("term").agg(F.approx_count_distinct("beside", 0.02).alias("all")))
-    uses = lines.groupBy("value").agg(F.count("*").alias("uses"))
+    # Texts are counted by sketches, which stay small for the most frequent words.
+    everywhere = (grouped(texts.select("key", F.explode(words(F.col("text"))).alias("term")).join(if_small(terms, n), "term"))
+                  .groupBy("term").agg(F.approx_count_distinct("group", 0.02).alias("all")))
+    uses = held.groupBy("value").agg(F.count_distinct("group").alias("uses"))
+    total = grouped(marked.select("key")).select("group").distinct().count()
     probability = F.least(F.col("both") / F.col("all"), F.lit(1.0))
     found = space.keep(likely.join(everywhere, "term").join(uses, "value").where(
         (probability >= LEAST_PROBABILITY)
-        & (F.log2(probability * marked.count() / F.col("uses")) >= LEAST_BITS)).select("term").distinct())
+        & (F.log2(probability * total / F.col("uses")) >= LEAST_BITS)).select("term").distinct())
     return found if found.count() else None
 
 
 def find_terms(space: Workspace, texts: DataFrame, terms: DataFrame) -> DataFrame:
     """``(key, terms)``: spans of the given words in every text that has one."""
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term")
-    held = space.keep(texts.select("key", words).join(if_small(terms, terms.count()), "term")
+    held = space.keep(texts.select("key", F.explode(words(F.col("text"))).alias("term")).join(if_small(terms, terms.count()), "term")
                       .groupBy("key").agg(F.collect_set("term").alias("held")))
     one_of = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("held", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     found = texts.join(if_small(held, held.count()), "key").withColumn("form", one_of)
@@ -132,14 +140,13 @@ def find_private_data(df: DataFrame, id_column: str = "doc_id", text: str = "tex
     A span has kind, start, end and value; positions count characters and ends
     are exclusive.  Spans are listed by kind and start; those of words never
     overlap the others.  A null or empty text has none.  Copies and near copies of a
-    passage count as one surrounding, so repeating a text does not make its
-    words disclosing.
+    text count as one, so repeating a text does not make its words disclosing.
     """
     space = Workspace(df, "private-data")
     texts = keyed(df, id_column, text)
-    own_lines = F.when(F.size("values") > 0, F.filter(
-        F.split("text", "\n"), lambda line: F.exists("values", lambda v: F.contains(line, v["value"]))))
-    marked = space.keep(find_values(texts, "text").select("id", "key", "values", own_lines.alias("lines")))
+    rest = F.aggregate(F.array_distinct("values.value"), F.col("text"), lambda left, value: F.replace(left, value, F.lit(" ")))
+    marked = space.keep(find_values(texts, "text").select(
+        "id", "key", "values", F.when(F.size("values") > 0, words(rest)).alias("words")))
     terms = disclosing_terms(space, texts, marked)
     if terms is None:
         return marked.select(F.col("id").alias(id_column), "key", F.col("values").alias("spans"))

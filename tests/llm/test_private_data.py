@@ -48,6 +48,17 @@ def test_words_that_disclose_a_value_are_replaced(spark):
     assert clean[10] is None and clean[11] == "he in she" and clean[20] == "filler 0"
 
 
+def test_names_on_other_lines_and_in_repeated_signatures_are_replaced(spark):
+    # Made-up people: one has a name above the address, the other the same signature under unrelated texts.
+    above = [(k, f"{k} first{k} second{k}\nBo Zorblat\n\nzorb@example.com") for k in range(4)]
+    signed = [(10 + k, f"{k} third{k} fourth{k}\nQuux Varn quux@example.org") for k in range(4)]
+    rows = [*above, *signed, (90, "met Bo and Varn"), *[(100 + k, f"filler {k}") for k in range(60)]]
+    clean = {r.doc_id: r.text for r in remove_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == "0 first0 second0\n[TERM] [TERM]\n\n[EMAIL]"
+    assert clean[10] == "0 third0 fourth0\n[TERM] [TERM] [EMAIL]"
+    assert clean[90] == "met [TERM] and [TERM]" and clean[100] == "filler 0"
+
+
 def test_copies_do_not_make_words_disclosing(spark):
     rows = [(k, "some rare wording zorb@example.com") for k in range(20)] + [(99, "rare wording")]
     clean = remove_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
