@@ -32,7 +32,7 @@ NEVER_SHOWN = frozenset("head script style title template noscript iframe datali
 #: Blocks, with the empty lines around them.
 BLOCKS = dict.fromkeys("address article aside body div dd dt fieldset figcaption figure footer form header html "
                        "legend li main nav option section summary details caption tr center dialog".split(), 0)
-BLOCKS |= dict.fromkeys("blockquote dl h1 h2 h3 h4 h5 h6 ol p pre table ul menu hr".split(), 1)
+BLOCKS |= dict.fromkeys("blockquote dl h1 h2 h3 h4 h5 h6 ol p pre table ul menu hr xmp".split(), 1)
 #: Open elements that a start tag ends, and the elements at which the search for them stops.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "option": ({"option"}, {"select"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -162,6 +162,8 @@ class Page:
             table = next((e for e in reversed(self.open) if e.name == "table"), None)
             if table is not None:
                 table.items.append(done.items)
+            else:
+                around.flow.write(lay_out_table([done.items]), True)
         if done.name in BLOCKS:
             around.flow.end_line(BLOCKS[done.name])
 
@@ -188,6 +190,8 @@ def visible_text(page: str) -> str:
             end = re.compile(rf"</{name}[^>]*>", re.I).search(page, at)
             if name == "textarea":
                 view.write(page[at:end.start() if end else len(page)])
+            elif name == "xmp" and view.open[-1].shown and (source := page[at:end.start() if end else len(page)].strip("\r\n")):
+                view.open[-1].flow.write(source, True)
             view.close({name}, set())
             at = end.end() if end else len(page)
     view.write(page[at:])

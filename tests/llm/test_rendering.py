@@ -19,6 +19,9 @@ from scanvox.llm.rendering import render_pages, visible_text
     ("a<!-- <p>no</p> -->b<!doctype html>", "ab"),
     ("1 < 2 and <b", "1 < 2 and <b"),
     ("</div></p>x</td>", "x"),
+    ("a<tr><td>b<td>c</tr><tr><td>d</tr>e", "a\nb  c\nd\ne"),
+    ("a<xmp><b>x</b> &amp;\n  y</xmp>b", "a\n\n<b>x</b> &amp;\n  y\n\nb"),
+    ("<div hidden><xmp>no</xmp><tr><td>no</tr></div>yes", "yes"),
     ("<a title=\"x>y\">link</a>", "link"),
 ])
 def test_visible_text(page, text):
