@@ -12,13 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanvox.llm.batches import map_text, text_slices
 from scanvox.llm.lookup import HashIndex
 from scanvox.llm.words import text_bytes
+from scanvox.sinks.workspace import Workspace
 from scanvox.sources.tables import read_table
 
 ORDER = 4
@@ -26,6 +27,8 @@ UNKNOWN = "und"
 
 #: Bytes of text per language that the trees are built from.
 SAMPLE_BYTES = 1_500_000
+#: How many times the sample is looked through, so that uneven text lengths still fill it.
+SPARE = 16
 
 
 def folded_bytes() -> np.ndarray:
@@ -95,20 +98,42 @@ class LanguageTrees:
         return cost
 
 
+def by_language(values: dict[str, int]) -> Column:
+    """The value of each row's language."""
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("lang")]
+
+
+def last_places(rows: DataFrame, sample_bytes: int) -> dict[str, int]:
+    """Per language, the last ``place`` up to which its distinct texts fit in ``sample_bytes``, or its first."""
+    texts = Workspace(rows, "languages").keep(
+        rows.groupBy("lang", "place").agg(F.first(F.octet_length("text")).cast("long").alias("size")))
+    found = texts.groupBy("lang").agg(F.sum("size").alias("size"), F.min("place").alias("first")).collect()
+    if not found:
+        return {}
+    # Only texts that can be reached are put in order: those before the place where SPARE times the bytes are expected.
+    reach = {r.lang: max(r.first, min(2**63 - 1, int(2**64 * min(1.0, SPARE * sample_bytes / r.size)) - 2**63)) for r in found}
+    so_far = F.sum("size").over(Window.partitionBy("lang").orderBy("place"))
+    fits = (texts.where(F.col("place") <= by_language(reach)).withColumn("so_far", so_far)
+            .where(F.col("so_far") <= sample_bytes).groupBy("lang").agg(F.max("place").alias("last")).collect())
+    return {r.lang: r.first for r in found} | {r.lang: r.last for r in fits}
+
+
 def learn_languages(df: DataFrame, text: str = "text", lang: str = "lang",
                     sample_bytes: int = SAMPLE_BYTES) -> LanguageTrees:
     """Build the context trees from rows with a text and a language.
 
-    About ``sample_bytes`` of text per language are used: whole texts chosen
-    by a hash of their content.  The counts are taken on the executors.
+    Up to ``sample_bytes`` of text per language are used, and always one text:
+    distinct whole texts in the order of a hash of their content.  The counts
+    are taken on the executors.
     """
     rows = df.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    sizes = {r.lang: r.size for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
-    languages = sorted(k for k, v in sizes.items() if v)
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample_bytes / sizes[k]))]) if languages else None
-    if share is None:
+    rows = rows.where(F.octet_length("text") > 0).withColumn("place", F.xxhash64("text"))
+    last = last_places(rows, sample_bytes)
+    languages = sorted(last)
+    if not languages:
         return LanguageTrees([], np.zeros(0, np.uint64), np.zeros((0, 0)))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = (rows.where(F.col("place") <= by_language(last)).groupBy("lang", "place")
+              .agg(F.first("text").alias("text")).select("text", "lang"))
 
     def count(batches):
         fold = folded_bytes()
