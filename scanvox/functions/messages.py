@@ -65,32 +65,26 @@ def rewritten(value: Column) -> Column:
     return F.regexp_replace(F.to_json(F.try_parse_json(protect_nonfinite(value))), '"\\\\u0000(NaN|-?Infinity)"', "$1")
 
 
-def parse_text(text: Column) -> Column:
-    """Parse protected message text into a variant (null when it does not parse)."""
-    return F.try_parse_json(text)
+def parse_wrapped(text: Column) -> Column:
+    """Parse protected message text as the first element of an array that ends in the text's own hash.
 
-
-def one_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is exactly one JSON object with only white space after it.
-
-    Spark's parser stops after the first value, so trailing text is caught
-    by parsing the text wrapped in brackets as an array of one element.
+    Spark's parser stops after the first value, so text that follows an object
+    would go unnoticed.  In the array such text comes between the object and
+    the hash, or closes the array before the hash is reached.
     """
-    return (
-        parsed.isNotNull()
-        & text.rlike("^[ \\t\\n\\r]*\\{")
-        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1))
-    )
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def parse_object(value: Column) -> tuple[Column, Column]:
-    """Parse a message; returns ``(protected text, variant)``.
+def one_object(text: Column, wrapped: Column) -> Column:
+    """The message as a variant when ``text`` is exactly one JSON object with only white space around it, else null."""
+    complete = F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(complete & text.rlike("^[ \\t\\n\\r]*\\{"), F.try_variant_get(wrapped, "$[0]", "variant"))
 
-    The variant is null unless the value is exactly one JSON object.
-    """
+
+def parse_object(value: Column) -> Column:
+    """Parse a message into a variant, null unless the value is exactly one JSON object."""
     text = protect_nonfinite(value)
-    parsed = parse_text(text)
-    return text, F.when(one_object(text, parsed), parsed)
+    return one_object(text, parse_wrapped(text))
 
 
 def field(v: Column, key: str) -> Column:
@@ -214,8 +208,8 @@ def with_message_fields(df: DataFrame, value: str = "value", rules: R.Rules = R.
     allow_repeated_json_keys(df.sparkSession)
     text = "_msg_text"
     df = df.withColumn(text, protect_nonfinite(F.col(value)))
-    df = df.withColumn("_msg_parsed", parse_text(F.col(text)))
-    df = df.withColumn("_msg", F.when(one_object(F.col(text), F.col("_msg_parsed")), F.col("_msg_parsed")))
+    df = df.withColumn("_msg_parsed", parse_wrapped(F.col(text)))
+    df = df.withColumn("_msg", one_object(F.col(text), F.col("_msg_parsed")))
     df = df.drop(text, "_msg_parsed")
     df = df.withColumns({f"_f_{k}": field(F.col("_msg"), k) for k in READ_FIELDS})
     df = df.withColumns({f"_k_{k}": _kind(F.col(f"_f_{k}")) for k in READ_FIELDS})

@@ -125,7 +125,7 @@ def decode_metadata(df: DataFrame, value: str = "value") -> DataFrame:
     are not one JSON object give no row.
     """
     allow_repeated_json_keys(df.sparkSession)
-    _, v = parse_object(F.col(value))
+    v = parse_object(F.col(value))
     has = {k: field(v, k).isNotNull() for k in ("class_id", "r", "g", "b", "position")}
     kind = (
         F.when(has["class_id"], F.lit("class"))

@@ -29,11 +29,17 @@ MESSAGE = st.builds(
     st.dictionaries(st.sampled_from(["note", "X", "tags", "_clean_result", "é"]), VALUE, max_size=2),
 )
 # Whole-text damage applied to some messages (made-up faults for the test).
-DAMAGE = st.sampled_from(["none", "none", "none", "truncate", "trailing", "single_quotes", "array", "repeat_key"])
+DAMAGE = st.sampled_from(["none", "none", "none", "truncate", "trailing", "single_quotes", "array", "repeat_key", "after"])
+# What may follow a whole message: text that closes or continues anything a parser could have put around it.
+AFTER = st.one_of(
+    st.sampled_from(["]", "] junk", "]]", "],[1", "}", "},{", "}]", ",", ",1", ",1]", ", {}", "\n{}", " \n\t", ""]),
+    st.text("]}{[,:\"1 ax\n", max_size=6))
 
 
-def render(msg, damage):
+def render(msg, damage, after):
     text = json.dumps(msg)
+    if damage == "after":
+        return text + after
     if damage == "truncate":
         return text[: max(1, len(text) // 2)]
     if damage == "trailing":
@@ -62,13 +68,22 @@ def _same(a, b):
 
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck),
           phases=[Phase.explicit, Phase.reuse, Phase.generate])
-@given(st.lists(st.tuples(MESSAGE, DAMAGE), min_size=30, max_size=80))
+@given(st.lists(st.tuples(MESSAGE, DAMAGE, AFTER), min_size=30, max_size=80))
 def test_random_messages_agree_with_model(spark, batch):
     allow_repeated_json_keys(spark)
-    texts = [render(m, d) for m, d in batch]
+    texts = [render(*parts) for parts in batch]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
     rows = {r.i: r for r in M.tag_records(df).collect()}
     for i, text in enumerate(texts):
         want = decide(text)[0]
         assert rows[i].clean_reason == want, (text, rows[i].clean_reason, want)
         assert _same(json.loads(rows[i].tagged), tagged(text)), (text, rows[i].tagged)
+
+
+def test_text_after_a_message_makes_it_malformed(spark):
+    point = '{"x": 1, "y": 2, "z": 3, "classification": 2}'
+    endings = ["]", "] junk", "]]", "],[1", "}", "},{", "}]", ",", ",1", ",1]", ',"a"', "{}", "\n" + point, "x", "//", " \r\n\t", ""]
+    df = spark.createDataFrame([(k, point + end) for k, end in enumerate(endings)], "k int, value string")
+    reasons = {r.k: r.reason for r in M.validate_messages(df).collect()}
+    assert reasons == {k: decide(point + end)[0] for k, end in enumerate(endings)}
+    assert [reasons[k] for k in range(len(endings))].count("valid") == 2
