@@ -155,13 +155,15 @@ def drop_repeated_lines(df: DataFrame, id_column: str = "doc_id", text: str = "t
     again = repeated_filter(texts.select("text"), least_length, lines)
 
     found = space.keep(suspected_lines(texts, least_length, again))
-    # Counting ids before lines spreads a line that stands in a third of all documents over the tasks.
-    shared = (found.groupBy("line", "id").agg(F.lit(1).alias("one")).groupBy("line")
+    # Counting ids before lines spreads a line that stands in a third of all documents over the tasks;
+    # joining a stored table lets Spark split such a line again.
+    shared = space.keep(found.groupBy("line", "id").agg(F.lit(1).alias("one")).groupBy("line")
               .agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
               .where(F.col("documents") >= least_documents).drop("documents"))
     dropped = space.keep(found.join(shared, "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
                          .groupBy(F.col("id").alias("__id")).agg(F.collect_set(F.md5("line")).alias("__dropped")))
-    wide = df.join(dropped, df[id_column].eqNullSafe(dropped["__id"]), "left").drop("__id")
+    # Texts always meet their lists in one shuffle, at every size.
+    wide = df.join(dropped.hint("merge"), df[id_column].eqNullSafe(dropped["__id"]), "left").drop("__id")
     return without_lines(wide, text, "__dropped").drop("__dropped")
 
 
