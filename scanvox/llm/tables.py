@@ -10,6 +10,8 @@ from scanvox.sinks.workspace import Workspace
 
 #: Most rows of a narrow table (ids and counts) that a join broadcasts.
 BROADCAST_ROWS = 2_000_000
+#: Most bytes, written as text, of a table with arrays that a join broadcasts.
+BROADCAST_BYTES = 32 << 20
 
 
 def if_small(df: DataFrame, rows: int) -> DataFrame:
@@ -17,6 +19,12 @@ def if_small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def if_light(df: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast when its values, arrays included, take few bytes."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
 def linked_rows(space: Workspace, rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(id, component_id, n_links)`` for every row, from links between distinct contents.
 

@@ -1,5 +1,6 @@
 import re
 
+from scanvox.llm import private_data
 from scanvox.llm.private_data import find_private_data, remove_private_data
 from scanvox.sources.tables import read_table
 
@@ -65,6 +66,24 @@ def test_copies_do_not_make_words_disclosing(spark):
     assert {r.text for r in clean} == {"some rare wording [EMAIL]", "rare wording"}
 
 
+def test_near_copies_do_not_make_words_disclosing(spark):
+    # A long made-up text whose copies each differ in one word, and unrelated texts.
+    body = [f"word{k}" for k in range(200)]
+    near = [(k, " ".join([*body[:k * 9], f"new{k}", *body[k * 9 + 1:], "zorb@example.com"])) for k in range(20)]
+    rows = near + [(100 + k, f"filler {k}") for k in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in remove_private_data(df).collect()}
+    assert all(clean[k] == text.replace("zorb@example.com", "[EMAIL]") for k, text in near)
+    counted = {r.doc_id: r.text for r in remove_private_data(df, copies=False).collect()}
+    assert counted[0].count("[TERM]") > 100
+
+
+def test_no_python_runs_on_the_executors(spark, odd):
+    plan = find_private_data(read_table(spark, odd, "documents"))._jdf.queryExecution().toString()
+    source = open(private_data.__file__).read()
+    assert "Python" not in plan and "Arrow" not in plan and "mapIn" not in source and "udf" not in source
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, spans int")
     assert find_private_data(df).count() == 0 and remove_private_data(df).columns == df.columns
