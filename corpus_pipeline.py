@@ -24,7 +24,9 @@ from scanvox.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in some language; null texts and texts without a letter go."""
-    return identify_language(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    # The prediction meets the texts alone, so that no column of the documents can clash with it.
+    judged = identify_language(docs.select(F.struct(*docs.columns).alias("document"), "text"), learn_languages(docs))
+    return judged.where(F.col("lang_pred") != UNKNOWN).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +48,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts and bring their lengths up to date."""
-    clean = remove_private_data(docs)
+    clean = remove_private_data(docs, copies=False)  # the stage before last left one of each group
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
