@@ -158,7 +158,8 @@ def smallest_reachable(linked: np.ndarray, names: np.ndarray) -> np.ndarray:
 def compare_block(threshold: float):
     """Function that compares all pairs of one block, or all pairs across two blocks, exactly."""
 
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        _, low, high = (k.as_py() for k in key)
         sets = table.column("set").combine_chunks()
         sizes = np.diff(sets.offsets.to_numpy())
         owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -166,8 +167,7 @@ def compare_block(threshold: float):
         node, copies, part = (table.column(c).to_numpy() for c in ("node", "copies", "part"))
         common = common_counts(values, owner, len(node))
         linked = common / np.maximum(sizes[:, None] + sizes[None, :] - common, 1) >= threshold
-        across = part.min() != part.max()
-        linked &= part[:, None] != part[None, :] if across else ~np.eye(len(node), dtype=bool)
+        linked &= part[:, None] != part[None, :] if low != high else ~np.eye(len(node), dtype=bool)
         return pa.table({"node": node, "links": (linked @ copies.astype(np.float64)).astype(np.int64),
                          "to": smallest_reachable(linked, node)})
 

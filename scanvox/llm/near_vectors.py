@@ -113,11 +113,11 @@ def smallest_linked(linked: np.ndarray, names: np.ndarray) -> np.ndarray:
 def compare_vectors(threshold: float):
     """Function that links the vectors of one block, or across two blocks."""
 
-    def compare(table: pa.Table) -> pa.Table:
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
         node, copies, side = (table.column(c).to_numpy() for c in ("node", "copies", "side"))
         vectors = as_matrix(table.column("vector"), len(table.column("vector")[0]))
         left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        same = not side.any()
+        same = key[0].as_py() == key[1].as_py()
         right = left if same else right
         linked = np.concatenate([vectors[left[a:a + 512]] @ vectors[right].T >= threshold
                                  for a in range(0, len(left), 512)] or [np.zeros((0, len(right)), bool)])

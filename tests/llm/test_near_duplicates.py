@@ -50,6 +50,13 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert found(spark.createDataFrame(rows, "doc_id long, text string")) == expected(rows)
 
 
+def test_blocks_of_long_texts_may_be_empty(spark, monkeypatch):
+    # A pair of long texts asks for more blocks than it has texts.
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", 50)
+    rows = [(2 * i + j, " ".join(f"w{i}-{k}" for k in range(j, 200))) for i in range(12) for j in range(2)]
+    assert found(spark.createDataFrame(rows, "doc_id long, text string")) == expected(rows)
+
+
 def test_null_ids_repeated_rows_and_other_columns(spark):
     rows = [(1, "a b c", 5), (1, "a b c", 5), (None, "a b c", 6), (4, "a b c", 7)]
     df = spark.createDataFrame(rows, "doc_id long, text string, class_id long")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from scanvox.sources.tables import read_table
@@ -34,3 +35,12 @@ def test_empty_documents(spark, odd):
     docs = read_table(spark, odd, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd).count() == 0
+
+
+def test_columns_named_like_a_result_stay(spark, odd):
+    own = {"score": 7, "lang_pred": "x", "n_links": 1, "spans": 2, "n_words": 3}
+    docs = read_table(spark, odd, "documents").limit(40).withColumns({k: F.lit(v) for k, v in own.items()})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, odd)
+        assert kept.dtypes == docs.dtypes
+        assert {tuple(r) for r in kept.select(*own).distinct().collect()} == {tuple(own.values())}
