@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scanvox.operators import lookups as L
 from scanvox.operators import publish as PB
 from scanvox.plans.lookups import export_class_tables, export_color_tables
-from scanvox.plans.ply import file_report, table_schema, write_point_tables
+from scanvox.plans.ply import column_names, quoted, report_of, scan_files, table_schema, write_point_tables
 from scanvox.session import job_folder
 from scanvox.sinks.topics import TopicTarget, landed, send
 from scanvox.sources.tables import read_table
@@ -29,8 +29,9 @@ TYPE_NAMES = {"i1": "char", "u1": "uchar", "i2": "short", "u2": "ushort",
 def ingest_scans(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Write a table per PLY scan, large or not, under ``root/tables``; returns what was written."""
     files = read_table(spark, folder, "ply_files").unionByName(read_table(spark, folder, "ply_large_files"))
-    file_report(files).write.parquet(f"{root}/files")
-    return write_point_tables(spark, files, spark.read.parquet(f"{root}/files"), f"{root}/tables")
+    scans = scan_files(files)
+    report_of(scans).write.parquet(f"{root}/files")
+    return write_point_tables(spark, scans, spark.read.parquet(f"{root}/files"), f"{root}/tables")
 
 
 def read_named(spark: SparkSession, folder: str, names: list[str], schema: str) -> DataFrame:
@@ -54,7 +55,7 @@ def scan_tables(spark: SparkSession, tables: DataFrame, folder: str) -> list[tup
 
 def profile(name: str, is_list: bool) -> Column:
     """Number of stored values, and minimum, maximum and mean of the finite ones."""
-    column = F.col(f"`{name}`")
+    column = F.col(quoted(name))
     finite = lambda v: ~F.isnan(v) & (F.abs(v) < float("inf"))
     if is_list:
         values = F.filter(column.cast("array<double>"), finite)
@@ -77,7 +78,7 @@ def ply_ingest_properties(spark: SparkSession, folder: str) -> DataFrame:
         names += [(json.dumps(props), k, name, TYPE_NAMES[t] if isinstance(t, str) else f"list {TYPE_NAMES[t[2]]}")
                   for k, (name, t) in enumerate(props)]
         found = rows.groupBy("file_name").agg(
-            F.count("*").alias("rows"), F.array(*[profile(name, not isinstance(t, str)) for name, t in props]).alias("p"))
+            F.count("*").alias("rows"), F.array(*[profile(name, not isinstance(t, str)) for name, (_, t) in zip(column_names(props), props, strict=True)]).alias("p"))
         profiles.append(found.select("file_name", "rows", F.posexplode("p").alias("position", "p"))
                         .select("file_name", "rows", "position", "p.*"))
     headers = spark.createDataFrame(names, "props string, position int, property string, type string")
@@ -98,7 +99,8 @@ def row_message(props: list) -> Column:
             return F.concat(F.lit("["), F.array_join(F.transform(column, lambda v: text(v, t[2])), ","), F.lit("]"))
         return (column.cast("double") if t[0] == "f" else column).cast("string")
 
-    parts = [F.concat(F.lit(json.dumps(name) + ":"), text(F.col(f"`{name}`"), t)) for name, t in props]
+    parts = [F.concat(F.lit(json.dumps(name) + ":"), text(F.col(quoted(column)), t))
+             for column, (name, t) in zip(column_names(props), props, strict=True)]
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 

@@ -36,10 +36,14 @@ def ply_scan(spark: SparkSession, folder: str) -> DataFrame:
     return ply.decode_vertices(_files(spark, folder))
 
 
-def file_report(files: DataFrame) -> DataFrame:
-    """Per ``.ply`` file: path, stem, status (``ok``/``error``) and vertices."""
-    status = ply.file_status(_ply_only(files))
-    return status.select(
+def scan_files(files: DataFrame) -> ply.ScanFiles:
+    """The ``.ply`` files of a table of files, prepared for reports and decoding."""
+    return ply.ScanFiles(_ply_only(files))
+
+
+def report_of(scans: ply.ScanFiles) -> DataFrame:
+    """Per file: path, stem, status (``ok``/``error``) and vertices."""
+    return scans.status().select(
         "path",
         F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", "").alias("stem"),
         F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
@@ -47,6 +51,11 @@ def file_report(files: DataFrame) -> DataFrame:
     )
 
 
+def file_report(files: DataFrame) -> DataFrame:
+    """The report of the ``.ply`` files of a table of files."""
+    return report_of(scan_files(files))
+
+
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Files found, files converted, and whether the whole run succeeded."""
     report = file_report(_files(spark, folder))
@@ -61,37 +70,54 @@ def spark_type(ply_type: str | list) -> str:
     return SPARK_TYPES[ply_type] if isinstance(ply_type, str) else f"array<{SPARK_TYPES[ply_type[2]]}>"
 
 
-def write_point_tables(spark: SparkSession, files: DataFrame, report: DataFrame, out: str) -> DataFrame:
+def column_names(props: list) -> list[str]:
+    """Column of each header property in its table.
+
+    A property keeps its name unless an earlier column has it, in any case, or
+    it is a name that the tables use themselves; then a number is added.
+    """
+    taken, names = {"vertex_index", "file_name", "row_index"}, []
+    for prop, _ in props:
+        name, k = prop, 2
+        while name.lower() in taken:
+            name, k = f"{prop}_{k}", k + 1
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+def write_point_tables(spark: SparkSession, scans: ply.ScanFiles, report: DataFrame, out: str) -> DataFrame:
     """Write each readable file's vertices, with all its header properties, as ``<stem>.parquet``.
 
     Returns the written tables: ``file_name``, ``path``, ``props`` (the header's
-    properties as JSON) and ``vertices``.  ``vertex_index`` keeps the row order
-    of the file.
-
-    Files are grouped by their property list so each group is one
-    distributed write with one schema; there are as many groups as distinct
-    headers, a handful, and their writes run as concurrent jobs.  Of readable
-    files sharing a stem (``report`` says which are), the greatest path wins:
-    file rows meet only a table of one row per stem, which adaptive execution
-    broadcasts when its measured size is small, so contents are not shuffled.
-    Files without vertices get an empty table, written one by one; they are rare.
+    properties as JSON; :func:`column_names` has their columns) and
+    ``vertices``.  ``vertex_index`` keeps the row order of the file.
+
+    One pass over the contents sorts the undecoded parts of all files by
+    header into ``<out>-parts``.  The files of each header are then one
+    distributed write with one schema, which reads its own parts only; there
+    are as many as distinct headers, a handful, and they run as concurrent
+    jobs.  Of readable files sharing a stem (``report`` says which are), the
+    greatest path wins.  Files without vertices get an empty table, written one
+    by one; they are rare.
     """
-    laid = ply.with_layout(_ply_only(files).select("path", "content"))
     winners = report.filter(F.col("status") == "ok").groupBy("stem").agg(F.max("path").alias("path"))
-    eligible = laid.join(winners, "path")
     name = F.concat(F.col("stem"), F.lit(".parquet"))
-    eligible.select(name.alias("file_name"), "path", F.col("_layout.props").alias("props"),
-                    F.col("_layout.vertex_count").alias("vertices")).write.parquet(f"{out}-headers")
+    (scans.status().join(winners, "path").select(name.alias("file_name"), "path", "props", "vertices")
+     .write.parquet(f"{out}-headers"))
     tables = spark.read.parquet(f"{out}-headers")
+    parts = scans.parts().join(tables.select("path", "file_name"), "path").withColumn("header", F.md5("props"))
+    parts.write.partitionBy("header").parquet(f"{out}-parts")
+    stored = spark.read.schema(parts.schema).parquet(f"{out}-parts")
     groups = tables.groupBy("props").agg(
         F.collect_list(F.when(F.col("vertices") == 0, F.col("file_name"))).alias("empty"))
 
     def write_group(props: str, empty: list[str]) -> None:
-        target = [(n, spark_type(t)) for n, t in json.loads(props)]
-        rows = ply.decode_laid(eligible.filter(F.col("_layout.props") == F.lit(props)), target).withColumn(
-            "file_name", F.concat(F.regexp_replace(T.file_name(F.col("path")), "\\.ply$", ""), F.lit(".parquet"))
-        )
-        (rows.drop("path").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        header = json.loads(props)
+        own = stored.where(F.col("header") == F.md5(F.lit(props)))
+        rows = ply.decode_parts(own.withColumn("path", F.col("file_name")), [(n, spark_type(t)) for n, t in header], column_names(header),
+                                file_column="file_name")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(out))
         # A partitioned write creates no folder for a file without vertices.
         for file_name in empty:
@@ -105,9 +131,15 @@ def write_point_tables(spark: SparkSession, files: DataFrame, report: DataFrame,
     return tables
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark SQL reads it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def table_schema(props: str) -> str:
     """Schema of the table written for files whose header has ``props``."""
-    return ", ".join(["vertex_index bigint"] + [f"`{n}` {spark_type(t)}" for n, t in json.loads(props)])
+    header = json.loads(props)
+    return ", ".join(["vertex_index bigint"] + [f"{quoted(c)} {spark_type(t)}" for c, (_, t) in zip(column_names(header), header, strict=True)])
 
 
 def ingest_ply_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,9 +151,10 @@ def ingest_ply_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = _files(spark, folder)
     root = job_folder(spark, "ply-ingest")
-    file_report(files).write.mode("overwrite").parquet(f"{root}/files")
+    scans = scan_files(files)
+    report_of(scans).write.mode("overwrite").parquet(f"{root}/files")
     written = spark.read.parquet(f"{root}/files")
-    write_point_tables(spark, files, written, f"{root}/tables")
+    write_point_tables(spark, scans, written, f"{root}/tables")
     written.agg(
         F.count(F.lit(1)).alias("files"), F.count_if(F.col("status") == "ok").alias("converted")
     ).withColumn("success", (F.col("files") > 0) & (F.col("converted") == F.col("files"))).coalesce(1).write.mode(

@@ -101,17 +101,18 @@ class PlyReader(DataSourceReader):
 
     def read(self, partition: PlyPartition) -> Iterator[pa.RecordBatch]:
         target = list(STANDARD)
+        names = ["path", "vertex_index", *(n for n, _ in target)]
         uri = "file:" + partition.path
         if partition.whole:
             with open(partition.path, "rb") as f:
                 out = decode_whole(uri, f.read(), target)
             if out is not None:
-                yield out
+                yield out.rename_columns(names)
             return
         with open(partition.path, "rb") as f:
             f.seek(partition.offset + partition.start * partition.record_size)
             data = f.read(partition.count * partition.record_size)
-        yield decode_records(uri, partition.start, data, partition.fmt, partition.props, target)
+        yield decode_records(uri, partition.start, data, partition.fmt, partition.props, target).rename_columns(names)
 
 
 class PlyDataSource(DataSource):

@@ -74,7 +74,7 @@ def test_damaged_headers_are_reported_and_others_go_on(spark, scans):
 
 def test_ingested_tables_hold_all_properties(spark, scans, tmp_path):
     files = ply._files(spark, scans)
-    ply.write_point_tables(spark, files, ply.file_report(files), f"{tmp_path}/out")
+    ply.write_point_tables(spark, ply.scan_files(files), ply.file_report(files), f"{tmp_path}/out")
     table = lambda name: [r.asDict() for r in spark.read.parquet(f"{tmp_path}/out/{name}.parquet").orderBy("vertex_index").collect()]
     assert table("good") == [{"vertex_index": 0, "x": 1.0, "y": 2.0, "z": 3.0}, {"vertex_index": 1, "x": 4.0, "y": 5.0, "z": 6.0}]
     assert [r["echoes"] for r in table("lists")] == [[7, 8], []]

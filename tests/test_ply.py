@@ -118,6 +118,44 @@ def test_stored_ply_files(spark, medium):
     assert summary.success == (summary.files > 0 and summary.converted == summary.files)
 
 
+@pytest.mark.parametrize("fmt", ["binary_little_endian", "binary_big_endian", "ascii"])
+def test_large_files_of_every_kind_use_many_parts(spark, fmt, monkeypatch):
+    # A made-up mesh: vertices with a list between other properties, then faces of three to five corners.
+    monkeypatch.setattr(ply, "WINDOW", 64)
+    n, order = 3000, {"binary_little_endian": "<", "binary_big_endian": ">", "ascii": None}[fmt]
+    head = (f"ply\nformat {fmt} 1.0\nelement vertex {n}\nproperty double x\nproperty list uchar short near\nproperty uchar red\n"
+            f"element face {n}\nproperty list int int corners\nend_header\n")
+    near = [[k % 100 + j for j in range(k % 40 if k % 7 == 0 else k % 3)] for k in range(n)]
+    corners = [list(range(3 + k % 3)) for k in range(n)]
+    if order is None:
+        body = "".join(" ".join(map(str, [k / 4, len(a), *a, k % 256])) + "\n" for k, a in enumerate(near))
+        body = (body + "".join(" ".join(map(str, [len(c), *c])) + "\n" for c in corners)).encode()
+    else:
+        body = b"".join(struct.pack(f"{order}dB{len(a)}hB", k / 4, len(a), *a, k % 256) for k, a in enumerate(near))
+        body += b"".join(struct.pack(f"{order}i{len(c)}i", len(c), *c) for c in corners)
+    whole = head.encode() + body
+    files = files_df(spark, {"mesh.ply": whole, "short.ply": whole[:-3] if order else whole[:whole.rindex(b" ")] + b" x\n"})
+    scans = ply.ScanFiles(files, 2000)
+    assert {r.path: (r.ok, r.vertices) for r in scans.status().collect()} == {"mesh.ply": (True, n), "short.ply": (False, None)}
+    parts = scans.parts()
+    assert parts.count() > 10 and parts.agg({"records": "sum"}).first()[0] == n
+    rows = ply.decode_parts(parts, [("x", "double"), ("near", "array<int>"), ("red", "int")]).orderBy("vertex_index").collect()
+    assert [(r.vertex_index, r.x, r.near, r.red) for r in rows] == [(k, k / 4, a, k % 256) for k, a in enumerate(near)]
+
+
+def test_properties_named_like_other_columns_are_written(spark, tmp_path):
+    names = ["x", "X", "path", "vertex_index", "file_name", "row_index", "a`b", "x_2"]
+    head = "ply\nformat binary_little_endian 1.0\nelement vertex 2\n" + "".join(f"property int {n}\n" for n in names) + "end_header\n"
+    odd = head.encode() + struct.pack(f"<{2 * len(names)}i", *range(2 * len(names)))
+    scans = plans.scan_files(files_df(spark, {"odd.ply": odd, "good.ply": encode(make_rows(5))}))
+    tables = plans.write_point_tables(spark, scans, plans.report_of(scans), f"{tmp_path}/out")
+    assert {r.file_name: r.vertices for r in tables.collect()} == {"odd.parquet": 2, "good.parquet": 5}
+    written = spark.read.parquet(f"{tmp_path}/out/odd.parquet").orderBy("vertex_index")
+    assert written.columns == ["vertex_index", "x", "X_2", "path", "vertex_index_2", "file_name_2", "row_index_2", "a`b", "x_2_2"]
+    assert [tuple(r) for r in written.collect()] == [(0, *range(8)), (1, *range(8, 16))]
+    assert spark.read.parquet(f"{tmp_path}/out/good.parquet").count() == 5
+
+
 def test_scan_to_voxels_matches_points_path(spark, medium):
     from scanvox.operators import points as P
     from scanvox.operators import voxels as V
