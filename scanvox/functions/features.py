@@ -126,3 +126,17 @@ def voxel_id(vx: str | Column = "voxel_x", vy: str | Column = "voxel_y", vz: str
         cols[0].isNotNull() & cols[1].isNotNull() & cols[2].isNotNull(),
         F.concat_ws("_", *[c.cast("string") for c in cols]),
     )
+
+
+#: Shifts and masks that move the 21 bits of a number three places apart.
+_SPREAD = ((32, 0x1F00000000FFFF), (16, 0x1F0000FF0000FF), (8, 0x100F00F00F00F00F), (4, 0x10C30C30C30C30C3), (2, 0x1249249249249249))
+
+
+def voxel_curve(vx: str = "voxel_x", vy: str = "voxel_y", vz: str = "voxel_z") -> Column:
+    """Place of a voxel on the Z-order curve: voxels with near places are near each other.
+
+    Indices count from -2^20; they repeat after 2^21, which costs order but nothing else.
+    """
+    steps = ", ".join(f"struct({bits} as bits, {mask}L as mask)" for bits, mask in _SPREAD)
+    spread = [f"aggregate(array({steps}), ({c} + 1048576L) & 2097151L, (a, s) -> (a | shiftleft(a, s.bits)) & s.mask)" for c in (vx, vy, vz)]
+    return F.expr(f"{spread[0]} | shiftleft({spread[1]}, 1) | shiftleft({spread[2]}, 2)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanvox.functions import rules as R
@@ -65,3 +65,33 @@ def class_distribution(points: DataFrame, classes: DataFrame) -> DataFrame:
     )
     names = classes.select(F.col("class_id").alias("classification"), "class_name")
     return counts.join(names, "classification", "left").select("classification", "class_name", "points")
+
+
+#: Size of quantile sketches.  Ranks are off by less than 0.0008 with 99 % certainty, and by less
+#: than 0.002 but for a chance too small to matter; smaller groups than this are exact.
+SKETCH_SIZE = 4096
+
+
+def value_sketches(df: DataFrame, group: str, measures: dict[str, Column], size: int = SKETCH_SIZE) -> DataFrame:
+    """``(group, measure, values, sketch)``: the count and a mergeable quantile sketch of every measure per group.
+
+    Nulls don't count.  Sketches of parts of the data, whether files or days,
+    merge into that of the whole, so stored ones never have to be built again.
+    """
+    wide = df.groupBy(group).agg(*[F.struct(F.count(c).alias("values"), F.kll_sketch_agg_double(c.cast("double"), size).alias("sketch"))
+                                   .alias(name) for name, c in measures.items()])
+    return wide.select(group, F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), F.col(f"{name}.values").alias("values"),
+                                                          F.col(f"{name}.sketch").alias("sketch")) for name in measures])))
+
+
+def value_percentiles(sketches: DataFrame, group: str, fractions: dict[str, float], size: int = SKETCH_SIZE) -> DataFrame:
+    """Values at ``fractions`` of every group's measures, and of all groups together under a null group.
+
+    Each is a value that occurs; it is null when a group has none.
+    """
+    whole = sketches.groupBy("measure").agg(F.sum("values").alias("values"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    every = sketches.select(group, "measure", "values", "sketch").union(
+        whole.select(F.lit(None).cast("string"), "measure", "values", "sketch"))
+    some = F.when(F.col("values") > 0, F.col("sketch"))
+    return every.select(group, "measure", "values",
+                        *[F.kll_sketch_get_quantile_double(some, F.lit(f)).alias(name) for name, f in fractions.items()])

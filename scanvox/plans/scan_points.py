@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from scanvox.functions import features as feat
 from scanvox.operators import neighbourhood as N
 from scanvox.operators import objects
 from scanvox.operators import points as P
@@ -371,3 +372,15 @@ SELECT p.classification, c.class_name, count(*) AS points
 FROM p LEFT JOIN c ON p.classification = c.class_id
 GROUP BY p.classification, c.class_name
 """
+
+
+def scan_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and tails of distance and intensity of the clean points, per file and over the whole survey.
+
+    Stored copies of a point count once.  The sketches of the files are merged
+    for the survey, so the points are read once.
+    """
+    points = _clean(spark, folder).dropDuplicates(KEY)
+    measures = {"distance": feat.distance_3d("x", "y", "z"), "intensity": F.col("intensity")}
+    return prof.value_percentiles(prof.value_sketches(points, "source_file", measures), "source_file",
+                                  {"p01": 0.01, "p50": 0.5, "p99": 0.99})

@@ -16,6 +16,7 @@ from scanvox.sources.messages import MessageSource, read_message_stream
 from scanvox.sources.tables import read_table, table_path
 from scanvox.streaming import cleaner as C
 from scanvox.streaming.store import read_store, start_store
+from scanvox.streaming.voxel_map import read_map, start_map
 
 
 def table_source(spark: SparkSession, folder: str) -> MessageSource:
@@ -116,3 +117,15 @@ def clean_point_store(spark: SparkSession, folder: str, location: str | None = N
     C.run_until_caught_up([start_store(spark, table_source(spark, folder), location, f"{location}-checkpoint", True)])
     return read_store(spark, location).select("day", "timestamp", "x", "y", "z", "intensity", "red", "green", "blue",
                                               "classification")
+
+
+def voxel_map_updates(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Bring the stored voxel map up to date with the landed PLY files, large ones too, and return it.
+
+    ``location`` names the map and keeps its checkpoint beside it; without one
+    the map lies in a new job folder.
+    """
+    location = location or f"{job_folder(spark, 'voxel-map')}/map"
+    tables = [table_path(folder, name) for name in ("ply_files", "ply_large_files")]
+    C.run_until_caught_up([start_map(spark, tables, location, f"{location}-checkpoint", True)])
+    return read_map(spark, location)
