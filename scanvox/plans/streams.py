@@ -15,6 +15,7 @@ from scanvox.sinks.topics import TopicTarget
 from scanvox.sources.messages import MessageSource, read_message_stream
 from scanvox.sources.tables import read_table, table_path
 from scanvox.streaming import cleaner as C
+from scanvox.streaming.sessions import read_cells, sessions, start_cells
 from scanvox.streaming.store import read_store, start_store
 from scanvox.streaming.voxel_map import read_map, start_map
 
@@ -129,3 +130,14 @@ def voxel_map_updates(spark: SparkSession, folder: str, location: str | None = N
     tables = [table_path(folder, name) for name in ("ply_files", "ply_large_files")]
     C.run_until_caught_up([start_map(spark, tables, location, f"{location}-checkpoint", True)])
     return read_map(spark, location)
+
+
+def capture_sessions(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Recording sessions of the landed point messages: when, how much, how much of it usable, and where.
+
+    ``location`` keeps the counts, and its checkpoint beside it; without one
+    they lie in a new job folder.
+    """
+    location = location or f"{job_folder(spark, 'sessions')}/cells"
+    C.run_until_caught_up([start_cells(spark, table_source(spark, folder), location, f"{location}-checkpoint", True)])
+    return sessions(read_cells(spark, location))
