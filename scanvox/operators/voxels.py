@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanvox.functions import features as feat
@@ -45,6 +45,44 @@ def voxel_means(df: DataFrame, size: float = feat.VOXEL_SIZE) -> DataFrame:
     return means.select(feat.voxel_id().alias("voxel_id"), *[name for name, _ in VOXEL_MEANS])
 
 
+def _spread(cell: Column) -> Column:
+    """Put two zero bits between the 21 low bits of ``cell``."""
+    for shift, mask in ((32, 0x1F00000000FFFF), (16, 0x1F0000FF0000FF), (8, 0x100F00F00F00F00F),
+                        (4, 0x10C30C30C30C30C3), (2, 0x1249249249249249)):
+        cell = cell.bitwiseOR(F.shiftleft(cell, shift)).bitwiseAND(F.lit(mask))
+    return cell
+
+
+def curve_position(x: str, y: str, z: str, size: float = feat.VOXEL_SIZE) -> Column:
+    """Position of a point's cell on the Z-order curve through cells of ``size``.
+
+    The curve covers 2^20 cells to either side of the origin on each axis;
+    points beyond count as being in the outermost cell, and null as in the first.
+    """
+    half = 1 << 20
+    cells = [F.least(F.greatest(F.floor(F.col(c) / F.lit(float(size))), F.lit(-half)), F.lit(half - 1)) + half for c in (x, y, z)]
+    a, b, c = (_spread(F.coalesce(cell, F.lit(0)).cast("bigint")) for cell in cells)
+    return a.bitwiseOR(F.shiftleft(b, 1)).bitwiseOR(F.shiftleft(c, 2))
+
+
+def along_curve(voxels: DataFrame, size: float = feat.VOXEL_SIZE) -> DataFrame:
+    """Voxel means in the order of a space-filling curve, cut into ranges of it.
+
+    Neighbours in space end up in the same file and the same part of it, so
+    the stored minima and maxima let a search of a small box skip the rest.
+    """
+    position = curve_position("mean_x", "mean_y", "mean_z", size)
+    return (voxels.withColumn("__curve", position).repartitionByRange("__curve")
+            .sortWithinPartitions("__curve").drop("__curve"))
+
+
+def voxels_in_box(voxels: DataFrame, lower: tuple[float, float, float], upper: tuple[float, float, float]) -> DataFrame:
+    """Voxels whose mean position lies in a box, its faces included."""
+    for column, low, high in zip(("mean_x", "mean_y", "mean_z"), lower, upper, strict=True):
+        voxels = voxels.where(F.col(column).between(float(low), float(high)))
+    return voxels
+
+
 def distinct_voxels(df: DataFrame, size: float = feat.VOXEL_SIZE) -> DataFrame:
     """Exact number of occupied voxels, as one row ``distinct_voxels``.
 

@@ -158,11 +158,13 @@ def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
 def voxel_parquet_sink(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Overwrite the voxel table at ``location``, by default in a new job folder, and read it back.
 
+    Voxels are stored along a space-filling curve, so that reading a small
+    box (:func:`scanvox.operators.voxels.voxels_in_box`) skips most of the table.
     The row count and schema of the table as read back are written beside
     it as ``report`` (rows, schema in DDL form).
     """
     root = location or job_folder(spark, "voxel-sink")
-    back, _ = overwrite_and_read_back(voxel_means(spark, folder), f"{root}/voxels")
+    back, _ = overwrite_and_read_back(V.along_curve(voxel_means(spark, folder)), f"{root}/voxels")
     spark.createDataFrame([(back.count(), back.schema.simpleString())], "rows bigint, schema string").write.mode(
         "overwrite").parquet(f"{root}/report")
     return back
