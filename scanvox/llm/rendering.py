@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -101,13 +102,18 @@ class Page:
     def __init__(self):
         self.flow = Flow()
         self.open = [Element("", self.flow, True)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each name
+
+    def innermost(self, *names: str) -> int:
+        """Place of the innermost open element with one of ``names``, 0 if there is none."""
+        return max((places[-1] for name in names if (places := self.places.get(name))), default=0)
 
     def start(self, name: str, attributes: str) -> None:
         if name in BLOCKS and name not in ("body", "html", "tr", "caption", "option"):
             self.close({"p"}, {"td", "th", "table", "li", "div", "blockquote", "section", "article"})
         if name in ENDS:
             self.close(*ENDS[name])
-        if name in ("td", "th") and self.open[-1].name != "tr" and any(e.name == "table" for e in self.open):
+        if name in ("td", "th") and self.open[-1].name != "tr" and self.innermost("table"):
             self.start("tr", "")
         top = self.open[-1]
         flow, shown = top.flow, top.shown and name not in NEVER_SHOWN
@@ -124,28 +130,29 @@ class Page:
         element = Element(name, Flow() if shown and name in ("li", "td", "th", "table") else flow, shown)
         if name in ("td", "th") and (span := SPAN.search(attributes)):
             element.span = min(int(span[1][:4]), 1000)
+        self.places[name].append(len(self.open))
         self.open.append(element)
 
     def close(self, names: set[str], stop: set[str]) -> None:
         """Close the innermost open element among ``names``, looking no further than ``stop``."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].name in names:
-                while len(self.open) > k:
-                    self.end()
-                return
-            if self.open[k].name in stop:
-                return
+        place = self.innermost(*names)
+        if place and place >= self.innermost(*stop):
+            while len(self.open) > place:
+                self.end()
 
     def end(self) -> None:
         """Close the innermost element and set its text into the block around it."""
         done = self.open.pop()
+        self.places[done.name].pop()
         around = self.open[-1]
         if done.shown and done.flow is not around.flow:
             text = done.flow.text()
             if done.name == "li":
-                holder = next((e for e in reversed(self.open) if e.name in ("ul", "ol", "menu")), around)
-                holder.items = holder.items + 1 if isinstance(holder.items, int) else 1
-                mark = f"{holder.items}. " if holder.name == "ol" else "- "
+                mark = "- "
+                if list_at := self.innermost("ul", "ol", "menu"):
+                    holder = self.open[list_at]
+                    holder.items += 1
+                    mark = f"{holder.items}. " if holder.name == "ol" else mark
                 text = text and mark + text.replace("\n", "\n" + " " * len(mark))
             elif done.name in ("td", "th") and around.name == "tr":
                 around.items += [text] + [""] * (done.span - 1)
@@ -159,9 +166,8 @@ class Page:
             if text:
                 around.flow.write(text, True)
         elif done.name == "tr" and done.shown and any(done.items):
-            table = next((e for e in reversed(self.open) if e.name == "table"), None)
-            if table is not None:
-                table.items.append(done.items)
+            if table_at := self.innermost("table"):
+                self.open[table_at].items.append(done.items)
             else:
                 around.flow.write(lay_out_table([done.items]), True)
         if done.name in BLOCKS:
@@ -169,7 +175,7 @@ class Page:
 
     def write(self, text: str) -> None:
         if self.open[-1].shown and text:
-            self.open[-1].flow.write(html.unescape(text), any(e.name == "pre" for e in self.open))
+            self.open[-1].flow.write(html.unescape(text), self.innermost("pre") > 0)
 
 
 def visible_text(page: str) -> str:

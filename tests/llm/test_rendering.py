@@ -23,6 +23,8 @@ from scanvox.llm.rendering import render_pages, visible_text
     ("a<xmp><b>x</b> &amp;\n  y</xmp>b", "a\n\n<b>x</b> &amp;\n  y\n\nb"),
     ("<div hidden><xmp>no</xmp><tr><td>no</tr></div>yes", "yes"),
     ("<a title=\"x>y\">link</a>", "link"),
+    ("<table><li>a</li><tr><td>b</table>", "- a\nb"),
+    ("<table><tr><li>a</li><td>b</table>", "- a\nb"),
 ])
 def test_visible_text(page, text):
     assert visible_text(page) == text
@@ -31,6 +33,8 @@ def test_visible_text(page, text):
 def test_deep_and_long_pages():
     assert visible_text("<div>" * 5000 + "x" + "</div>" * 5000) == "x"
     assert visible_text("<b " * 20000).startswith("<b")
+    assert visible_text("<b>x" * 200_000) == "x" * 200_000
+    assert visible_text("<b>x</i>" * 200_000) == "x" * 200_000
 
 
 def test_null_pages_and_existing_column(spark):
