@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from scanvox.plans import lookups, messages, ply, publish, scan_points, streams
+from scanvox.plans import lookups, messages, ply, publish, scan_points, streams, surveys
 
-MODULES = (scan_points, messages, lookups, publish, ply, streams)
+MODULES = (scan_points, messages, lookups, publish, ply, streams, surveys)
 
 
 def jobs() -> dict:

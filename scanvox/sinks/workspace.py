@@ -19,8 +19,9 @@ class Workspace:
         self.folder = job_folder(self.spark, name)
         self.count = 0
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, compression: str = "snappy") -> DataFrame:
+        """Write a table and read it back; ``zstd`` suits large tables of numbers that are read once or twice."""
         self.count += 1
         path = f"{self.folder}/{self.count}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return self.spark.read.schema(df.schema).parquet(path)
