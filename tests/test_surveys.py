@@ -80,6 +80,26 @@ def test_written_files(spark, tmp_path):
         "property uchar classification", "end_header", "0.3333333333333333 2.0 3.0 255"]
 
 
+def test_each_scan_is_one_file_in_order(spark, tmp_path):
+    k = F.col("id")
+    points = spark.range(0, 120_000, 1, 6).select(
+        F.concat(F.lit("scan"), (k % 3).cast("string"), F.lit(".ply")).alias("source_file"), (119_999 - k).alias("vertex_index"),
+        *[k.cast("double").alias(axis) for axis in "xyz"], *[F.lit(None).cast("int").alias(c) for c in ("intensity", "red", "green", "blue")],
+        F.lit(1).alias("classification"))
+    points.write.parquet(str(tmp_path / "points"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Small enough for a broadcast only once the sizes are known.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        write_ply_files(spark.read.parquet(str(tmp_path / "points")).dropDuplicates(["source_file", "vertex_index"]), str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for scan in range(3):
+        lines = (tmp_path / f"out/scan{scan}.ply").read_text().splitlines()
+        found = [float(line.split()[0]) for line in lines[lines.index("end_header") + 1:]]
+        assert lines[0] == "ply" and found == [float(k) for k in range(119_997 + scan, -1, -3)]
+
+
 def test_exported_scans_hold_the_clean_points(spark, odd):
     points = surveys._clean(spark, odd).orderBy("source_file", "vertex_index").collect()
     found = surveys.export_clean_ply(spark, odd).orderBy("source_file", "vertex_index").collect()
