@@ -80,6 +80,18 @@ def test_written_files(spark, tmp_path):
         "property uchar classification", "end_header", "0.3333333333333333 2.0 3.0 255"]
 
 
+def test_reach_is_close_to_the_nearest_neighbours(spark):
+    rng = np.random.default_rng(5)
+    at = np.column_stack([rng.uniform(0, 30, (3000, 2)), np.zeros(3000)])
+    rows = [("a", k, *map(float, p)) for k, p in enumerate(at)]
+    points = spark.createDataFrame(rows, "source_file string, vertex_index long, x double, y double, z double").repartition(3)
+    reach = np.array([r.reach for r in labels.with_reach(points, 5, 4.0).orderBy("vertex_index").collect()])
+    fifth = np.sort(np.sqrt(((at[:, None] - at) ** 2).sum(axis=2)), axis=1)[:, 5]
+    assert (reach >= fifth * (1 - 1e-12)).all()
+    # The number of points that are compared grows with the square of this.
+    assert np.median(reach / fifth) < 2
+
+
 def test_each_scan_is_one_file_in_order(spark, tmp_path):
     k = F.col("id")
     points = spark.range(0, 120_000, 1, 6).select(
