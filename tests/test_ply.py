@@ -143,6 +143,25 @@ def test_large_files_of_every_kind_use_many_parts(spark, fmt, monkeypatch):
     assert [(r.vertex_index, r.x, r.near, r.red) for r in rows] == [(k, k / 4, a, k % 256) for k, a in enumerate(near)]
 
 
+@pytest.mark.parametrize("fmt", ["binary_little_endian", "ascii"])
+def test_a_file_is_cut_without_holding_it(fmt):
+    head = f"ply\nformat {fmt} 1.0\nelement vertex 1000\nproperty list uchar uchar near\nend_header\n".encode()
+    whole = head + (b"2 7 8\n" if fmt == "ascii" else b"\x02\x07\x08") * 1000
+    asked = []
+
+    def pieces():
+        for begin in range(0, len(whole), 100):
+            asked.append(begin)
+            yield whole[begin:begin + 100], max(len(whole) - begin - 100, 0)
+
+    found = []
+    for part in ply.cut_file(pieces()):
+        found.append((part["start"], part["records"]))
+        assert len(part["bytes"]) < 110 and asked[-1] <= len(head) + sum(n for _, n in found) * 6 + 100
+    assert [start for start, _ in found] == [sum(n for _, n in found[:k]) for k in range(len(found))]
+    assert sum(n for _, n in found) == 1000
+
+
 def test_properties_named_like_other_columns_are_written(spark, tmp_path):
     names = ["x", "X", "path", "vertex_index", "file_name", "row_index", "a`b", "x_2"]
     head = "ply\nformat binary_little_endian 1.0\nelement vertex 2\n" + "".join(f"property int {n}\n" for n in names) + "end_header\n"
