@@ -1,14 +1,15 @@
 """Log probabilities of texts under a hierarchical Pitman-Yor language model.
 
-Every word that comes before another has a restaurant whose tables serve the
-words after it.  All of them share one parent restaurant, which serves single
+Every word that comes before another, however rare, has a restaurant whose
+tables serve the words after it.  All of them share one parent restaurant, which serves single
 words and in turn draws from spellings, byte by byte, so words never seen
 share its chance out among all spellings.  The numbers of tables are sampled
 by Gibbs sweeps and averaged over several draws.
 
-Pairs of words live in a Spark table that grows with the corpus.  A pair's
-chance is that of its words apart times a gain of its own.  Words are looked up
-singly, and the gains of the pairs that training has seen are joined.
+Words and pairs of words live in Spark tables that grow with the corpus.  A
+pair's chance is that of its words apart times a gain of its own.  Every task
+has the most frequent words, which go by their rank, and pairs; rarer words go
+by their hash and are joined, as are the gains of all other pairs that training has seen.
 """
 
 from __future__ import annotations
@@ -25,11 +26,11 @@ from pyspark.sql import types as T
 from scanvox.llm.batches import map_text, text_slices
 from scanvox.llm.language import held_out
 from scanvox.llm.lookup import HashIndex
-from scanvox.llm.words import WHITE_SPACE, WordSplitter, text_bytes
+from scanvox.llm.words import WHITE_SPACE, WordSplitter, mix, text_bytes
 from scanvox.sinks.workspace import Workspace
 from scanvox.sources.tables import read_table
 
-#: Words whose counts every task gets and whose pairs are learned; counts of all others are joined.
+#: Words whose counts and tables every task gets; those of all others are joined.
 KNOWN_WORDS = 1 << 18
 #: Pairs whose gains every task gets; those of all others are joined.
 KNOWN_PAIRS = 1 << 20
@@ -40,8 +41,10 @@ STOP = 0.125
 #: Sweeps before the seatings are averaged, and seatings drawn for the average.
 SWEEPS, DRAWS = 3, 4
 
+#: Set in the hash of every word, so that hashes are negative as signed numbers and ranks are not.
+HASHED = np.uint64(1 << 63)
 #: Stands for the end of a text among the word hashes.
-END = np.uint64(0x5851F42D4C957F2D)
+END = np.uint64(0xD851F42D4C957F2D)
 
 
 class Tokens(NamedTuple):
@@ -53,7 +56,7 @@ class Tokens(NamedTuple):
 
 def tokens(texts: pa.Array, split: WordSplitter) -> Tokens:
     words = split(texts)
-    return Tokens(np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first)))
+    return Tokens(np.insert(words.hashes | HASHED, words.first[1:], END), words.first + np.arange(len(words.first)))
 
 
 def word_lengths(texts: pa.Array, split: WordSplitter, found: Tokens) -> np.ndarray:
@@ -72,28 +75,28 @@ def spelling(length: np.ndarray) -> np.ndarray:
     return np.log10(STOP) + length * np.log10((1 - STOP) / kinds)
 
 
-def summed(df: DataFrame, text: str, start: Callable[[], Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
-    """``(key, length, n)``: how often each key occurs in the texts, added up per task.
+def summed(df: DataFrame, text: str, names: list[str], start: Callable[[], Callable[[pa.Array], tuple[np.ndarray, ...]]]) -> DataFrame:
+    """The columns ``names`` and ``n``: how often each key occurs in the texts, added up per task.
 
     ``start`` is called once per task and returns the function that gives the
-    keys of a slice of texts and their lengths.
+    keys of a slice of texts, and the columns that go with them.
     """
 
     def merged(parts):
-        key, first, row = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
-        n = np.bincount(row, np.concatenate([p[2] for p in parts]), len(key)).astype(np.int64)
-        return key, np.concatenate([p[1] for p in parts])[first], n
+        _, first, row = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
+        n = np.bincount(row, np.concatenate([p[-1] for p in parts]), len(first)).astype(np.int64)
+        return *(np.concatenate(column)[first] for column in list(zip(*parts, strict=True))[:-1]), n
 
     def flush(part):
         for a in range(0, len(part[0]), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(c[a:a + (1 << 16)].astype(np.int64)) for c in part], names=["key", "length", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[a:a + (1 << 16)].astype(np.int64)) for c in part[1:]], names=[*names, "n"])
 
     def count(batches):
         keys_of, parts, held = start(), [], 0
         for batch in batches:
             for piece in text_slices(batch, "text"):
-                key, length = keys_of(piece.column("text"))
-                parts.append(merged([(key, length, np.ones(len(key)))]))
+                found = keys_of(piece.column("text"))
+                parts.append(merged([(*found, np.ones(len(found[0])))]))
                 held += len(parts[-1][0])
                 if held > 4_000_000:
                     parts = [merged(parts)]
@@ -105,7 +108,7 @@ def summed(df: DataFrame, text: str, start: Callable[[], Callable[[pa.Array], tu
             yield from flush(merged(parts))
 
     rows = df.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    return rows.mapInArrow(count, "key long, length long, n long")
+    return rows.mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "n"]))
 
 
 def word_counts(df: DataFrame, text: str) -> DataFrame:
@@ -116,27 +119,36 @@ def word_counts(df: DataFrame, text: str) -> DataFrame:
 
         def words(texts):
             found = tokens(texts, split)
-            return found.hashes.view(np.int64), word_lengths(texts, split, found)
+            return found.hashes, found.hashes.view(np.int64), word_lengths(texts, split, found)
 
         return words
 
-    return summed(df, text, start).groupBy(F.col("key").alias("word")).agg(
+    return summed(df, text, ["word", "length"], start).groupBy("word").agg(
         F.max("length").cast("int").alias("length"), F.sum("n").alias("n"))
 
 
+def names_of(rank: np.ndarray, found: Tokens) -> np.ndarray:
+    """What each token goes by: its rank, or the hash of a rarer word."""
+    return np.where(rank >= 0, rank, found.hashes.view(np.int64))
+
+
 def words_before(rank: np.ndarray, found: Tokens, words: int) -> np.ndarray:
-    """Context of each token: the rank of the word before it, ``words`` for rarer ones, one more at the start of a text."""
-    before = np.concatenate([[0], np.where(rank >= 0, rank, words)])[:len(rank)]
-    before[found.first[:-1]] = words + 1
+    """Context of each token: the word before it, by rank or hash, and ``words`` at the start of a text."""
+    before = np.concatenate([[0], names_of(rank, found)])[:len(rank)]
+    before[found.first[:-1]] = words
     return before
 
 
-def pair_keys(before: np.ndarray, rank: np.ndarray, words: int) -> np.ndarray:
-    return before.astype(np.int64) * words + rank
+def pair_keys(before: np.ndarray, word: np.ndarray, words: int) -> np.ndarray:
+    """A key for each pair, below ``HASHED`` if both its words have a rank."""
+    before, word = before.astype(np.int64), word.astype(np.int64)
+    hashed = mix(mix(before.view(np.uint64)) + word.view(np.uint64)) | HASHED
+    ranked = (before >= 0) & (word >= 0)
+    return np.where(ranked, (np.where(ranked, before, 0) * words + np.where(ranked, word, 0)).view(np.uint64), hashed)
 
 
 def pair_counts(df: DataFrame, text: str, index: HashIndex, words: int) -> DataFrame:
-    """``(key, n)``: how often each known word follows each context."""
+    """``(context, word, n)``: how often each word follows each context."""
 
     def start():
         split = WordSplitter(WHITE_SPACE)
@@ -144,12 +156,12 @@ def pair_counts(df: DataFrame, text: str, index: HashIndex, words: int) -> DataF
         def pairs(texts):
             found = tokens(texts, split)
             rank = index.find(found.hashes)
-            key = pair_keys(words_before(rank, found, words), rank, words)[rank >= 0]
-            return key, np.zeros(len(key), np.int64)
+            before, word = words_before(rank, found, words), names_of(rank, found)
+            return pair_keys(before, word, words), before, word
 
         return pairs
 
-    return summed(df, text, start).groupBy("key").agg(F.sum("n").alias("n"))
+    return summed(df, text, ["context", "word"], start).groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -188,34 +200,71 @@ class Parent(NamedTuple):
 
 
 class Seating(NamedTuple):
-    """Tables of every context, and of every known word over all contexts."""
+    """Pull of every known context for a new table, and the parent's probability of every known word."""
+
+    pull: np.ndarray
+    chance: np.ndarray
+    parent: Parent
+
+    @classmethod
+    def of(cls, context: np.ndarray, word: np.ndarray, length: np.ndarray, parent: Parent) -> Seating:
+        """From the tables of contexts and words."""
+        return cls(STRENGTH + DISCOUNT * context, parent.chance(word, length), parent)
+
+    def weight(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The pull of a new table for each pair; those of rarer words come with the pairs (see ``with_tables``)."""
+        context, word, followers, seats, length = (batch.column(c).to_numpy() for c in ("context", "word", "followers", "seats", "length"))
+        pull, chance = STRENGTH + DISCOUNT * followers, self.parent.chance(seats, length)
+        known = context >= 0
+        pull[known] = self.pull[context[known]]
+        known = word >= 0
+        chance[known] = self.chance[word[known]]
+        return pull * chance
 
-    context: np.ndarray
-    word: np.ndarray
 
+def with_tables(pairs: DataFrame, seated: DataFrame) -> DataFrame:
+    """Add to pairs of rarer words the tables in the word's restaurant (``followers``), and at which it is served (``seats``).
 
-def draw_tables(pairs: DataFrame, words: int, pull: np.ndarray, chance: np.ndarray, draws: int, seed: int) -> DataFrame:
+    Only rarer words are joined, so that no frequent word gathers its pairs in one task.
+    """
+    for side, columns in (("context", ["followers"]), ("word", ["seats", "length"])):
+        known, rare = pairs.where(F.col(side) >= 0), pairs.where(F.col(side) < 0)
+        pairs = known.select("*", *[F.lit(1.0).alias(c) for c in columns]).unionByName(
+            rare.join(seated.select(F.col("word").alias(side), *[F.col(c).cast("double") for c in columns]), side))
+    return pairs
+
+
+def draw_tables(pairs: DataFrame, seating: Seating, draws: int, seed: int) -> DataFrame:
     """Add ``tables``: the mean number of tables of each pair over several seatings."""
+    names = ["context", "word", "n"]
 
     def run(batches):
         for k, batch in enumerate(batches):
-            key, n = (batch.column(c).to_numpy() for c in ("key", "n"))
+            n = batch.column("n").to_numpy()
             # The seed follows the rows, so that a repeated task draws the same tables.
-            rng = np.random.default_rng([seed, k, int(key[0]) if len(key) else 0])
-            weight = pull[key // words] * chance[key % words]
-            tables = sum((seat(n, weight, rng) for _ in range(draws)), np.zeros(len(key))) / draws
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(tables)], names=["key", "n", "tables"])
+            first = [int(batch.column(c)[0].as_py()) % (1 << 64) for c in names[:2]] if len(n) else []
+            rng, weight = np.random.default_rng([seed, k, *first]), seating.weight(batch)
+            tables = sum((seat(n, weight, rng) for _ in range(draws)), np.zeros(len(n))) / draws
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(tables)], names=[*names, "tables"])
 
-    return pairs.select("key", "n").mapInArrow(run, "key long, n long, tables double")
+    return pairs.mapInArrow(run, "context long, word long, n long, tables double")
 
 
-def added_up(pairs: DataFrame, words: int, value: str, side: str) -> np.ndarray:
-    """Sum of ``value`` over the pairs of each context or of each known word; there are at most as many as known words."""
-    place = F.expr(f"key div {words}L") if side == "context" else F.col("key") % words
-    found = pairs.groupBy(place.alias("place")).agg(F.sum(value).cast("double").alias("total")).toArrow()
-    total = np.zeros(words + 2)
-    total[found.column("place").to_numpy()] = found.column("total").to_numpy()
-    return total
+def shared_tables(drawn: DataFrame) -> DataFrame:
+    """``(name, followers, seats)``: customers who joined a table, by context and by word; rarer words are negative."""
+    shared, none = F.col("n") - F.col("tables"), F.lit(0.0)
+    sides = F.array(F.struct(F.col("context").alias("name"), shared.alias("followers"), none.alias("seats")),
+                    F.struct(F.col("word").alias("name"), none.alias("followers"), shared.alias("seats")))
+    return drawn.select(F.inline(sides))
+
+
+def of_known(shared: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of :func:`shared_tables` per known word, and last of all rarer words together."""
+    found = shared.groupBy(F.greatest("name", F.lit(-1)).alias("name")).agg(F.sum("followers"), F.sum("seats")).toArrow()
+    followers, seats = np.zeros(words + 2), np.zeros(words + 2)
+    for total, column in ((followers, 1), (seats, 2)):
+        total[found.column(0).to_numpy()] = found.column(column).to_numpy()
+    return followers, seats
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -238,77 +287,88 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     index, words = HashIndex(known), max(len(known), 1)
     discount = min(max(ones / (ones + 2 * twos), 0.1), 0.9) if ones else DISCOUNT
 
-    # Rarer words have no pairs: they are customers of the parent restaurant itself.
-    rare = total - int(known_n.sum())
     pairs = space.keep(pair_counts(training, text, index, words), "zstd")
-    customers = added_up(pairs, words, "n", "context")
-    # A pair seen once has one table in every seating; only the others are stored and drawn again.
-    single, repeated = pairs.where("n = 1"), pairs.where("n > 1")
-    once = Seating(added_up(single, words, "n", "context"), added_up(single, words, "n", "word"))
-    seating = Seating(customers, known_n.astype(float))
+    customers = np.zeros(words + 1)
+    found = pairs.where("context >= 0").groupBy("context").agg(F.sum("n").alias("n")).toArrow()
+    customers[found.column("context").to_numpy()] = found.column("n").to_numpy()
+    # A pair seen once has one table in every seating; only the others are drawn.  Rarer words start with a table
+    # for each customer, and get their drawn tables after the last sweep.
+    alone = counts.select("word", "length", F.col("n").alias("followers"), F.col("n").alias("seats"))
+    repeated = space.keep(with_tables(pairs.where("n > 1"), alone), "zstd")
+    seating = Seating.of(customers, known_n.astype(float), length, Parent.of(total, kinds, discount))
     for sweep in range(SWEEPS + 1):
-        parent = Parent.of(rare + seating.word.sum(), kinds, discount)
-        pull = STRENGTH + DISCOUNT * seating.context
-        drawn = space.keep(draw_tables(repeated, words, pull, parent.chance(seating.word, length), DRAWS if sweep == SWEEPS else 1, sweep), "zstd")
-        seating = Seating(once.context + added_up(drawn, words, "tables", "context"),
-                          (once.word + added_up(drawn, words, "tables", "word"))[:len(known)])
-    parent = Parent.of(rare + seating.word.sum(), kinds, discount)
-    pull = STRENGTH + DISCOUNT * seating.context
-    to_parent, chance = np.log10(pull / (STRENGTH + customers)), parent.chance(seating.word, length)
-
-    def gain_of(key, n, tables):
+        drawn = draw_tables(repeated, seating, DRAWS if sweep == SWEEPS else 1, sweep)
+        drawn = space.keep(drawn, "zstd") if sweep == SWEEPS else drawn
+        followers, seats = of_known(shared_tables(drawn), words)
+        seating = Seating.of(customers - followers[:-1], known_n - seats[:len(known)], length, Parent.of(total - seats.sum(), kinds, discount))
+    parent = seating.parent
+    shared = shared_tables(drawn).where("name < 0").groupBy(F.col("name").alias("word")).agg(
+        F.sum("followers").alias("f"), F.sum("seats").alias("s"))
+    seated = space.keep(counts.join(shared, "word", "left").select(
+        "word", "length", "n", (F.col("n") - F.coalesce("f", F.lit(0))).alias("followers"),
+        (F.col("n") - F.coalesce("s", F.lit(0))).alias("seats")), "zstd")
+    to_parent = np.log10(seating.pull / (STRENGTH + customers))
+
+    def gain_of(n, tables, weight):
         """Log10 of how much likelier a pair is than its words apart."""
-        return np.log10(1 + (n - DISCOUNT * tables) / (pull[key // words] * chance[key % words]))
+        return np.log10(1 + (n - DISCOUNT * tables) / weight)
 
     def gains(batches):
         for batch in batches:
-            gain = gain_of(*(batch.column(c).to_numpy() for c in ("key", "n", "tables")))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(gain.astype(np.float32))], names=["key", "gain"])
-
-    often = drawn.orderBy(F.desc("n"), "key").limit(KNOWN_PAIRS).toArrow()
-    often_key, often_n, often_tables = (often.column(c).to_numpy() for c in ("key", "n", "tables"))
-    often_index, often_gain = HashIndex(often_key.view(np.uint64)), np.append(gain_of(often_key, often_n, often_tables), 0)
-    # Every task has the pairs that are more frequent than the last of these.
-    left = drawn.where(F.col("n") <= int(often_n.min())) if len(often_n) else drawn
-    gained = single.select("key", "n", F.lit(1.0).alias("tables")).union(left).mapInArrow(gains, "key long, gain float")
+            gain = gain_of(batch.column("n").to_numpy(), batch.column("tables").to_numpy(), seating.weight(batch))
+            yield pa.RecordBatch.from_arrays([batch.column("context"), batch.column("word"), pa.array(gain.astype(np.float32))],
+                                             names=["context", "word", "gain"])
+
+    ranked = F.least("context", "word") >= 0
+    often = drawn.where(ranked).orderBy(F.desc("n"), "context", "word").limit(KNOWN_PAIRS).toArrow()
+    before, after, often_n, often_tables = (often.column(c).to_numpy() for c in ("context", "word", "n", "tables"))
+    often_index = HashIndex(pair_keys(before, after, words))
+    often_gain = np.append(gain_of(often_n, often_tables, seating.pull[before] * seating.chance[after]), 0)
+    # Every task has the pairs of known words that are more frequent than the last of these.
+    left = drawn.where(~ranked | (F.col("n") <= int(often_n.min()))) if len(often_n) else drawn
+    gained = with_tables(pairs.where("n = 1").withColumn("tables", F.lit(1.0)).unionByName(left), seated).mapInArrow(
+        gains, "context long, word long, gain float")
 
     base_bottom = np.log10(total + 0.5 * (kinds + 1))
     listed = lambda *fields: T.ArrayType(T.StructType([T.StructField(n, t) for n, t in fields]))
     fields = [T.StructField("n_tokens", T.LongType()), T.StructField("n_seen", T.LongType()),
               T.StructField("base", T.DoubleType()), T.StructField("served", T.DoubleType()),
-              T.StructField("rest", listed(("word", T.LongType()), ("n", T.IntegerType()), ("length", T.IntegerType()))),
-              T.StructField("pairs", listed(("key", T.LongType()), ("n", T.IntegerType())))]
+              T.StructField("rest", listed(("word", T.LongType()), ("n", T.LongType()), ("after", T.LongType()), ("length", T.LongType()))),
+              T.StructField("pairs", listed(("context", T.LongType()), ("word", T.LongType()), ("n", T.LongType())))]
 
     def start():
         split = WordSplitter(WHITE_SPACE)
         base_of = np.log10(np.append(known_n, 1) + 0.5) - base_bottom
-        score_of = np.append(np.log10(chance), 0)
+        score_of = np.append(np.log10(seating.chance), 0)
 
-        def distinct(found: Tokens, at: np.ndarray, key: np.ndarray, **more: np.ndarray) -> pa.Array:
-            """Per text, the distinct keys of the tokens ``at`` and how often they occur."""
+        def distinct(found: Tokens, at: np.ndarray, key: np.ndarray, same: dict[str, np.ndarray], **added: np.ndarray) -> pa.Array:
+            """Per text, the distinct keys of the tokens ``at`` with the columns they share and the sums of others."""
             row = np.searchsorted(found.first, at, side="right") - 1
             order = np.lexsort((key, row))
             row, key = row[order], key[order]
             new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (key[1:] != key[:-1])])[:len(row)])
-            columns = {"key": key[new].view(np.int64), "n": np.diff(np.append(new, len(row))).astype(np.int32),
-                       **{name: values[order][new].astype(np.int32) for name, values in more.items()}}
+            columns = {name: values[order][new].astype(np.int64) for name, values in same.items()}
+            columns |= {name: np.add.reduceat(values[order], new) if len(new) else new for name, values in added.items()}
             return pa.ListArray.from_arrays(np.searchsorted(row[new], np.arange(len(found.first))).astype(np.int32),
-                                            pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], names=list(columns)))
+                                            pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in columns.values()], names=list(columns)))
 
         def work(texts: pa.Array) -> list[pa.Array]:
             found = tokens(texts, split)
             rank, size = index.find(found.hashes), word_lengths(texts, split, found)
             seen, at = rank >= 0, found.first[:-1]
-            before = words_before(rank, found, words)
-            key = pair_keys(before, rank, words)
-            place = np.where(seen, often_index.find(key.view(np.uint64)), -1)
-            score = to_parent[before] + score_of[rank] + often_gain[place]
-            rare, other = np.flatnonzero(~seen), np.flatnonzero(seen & (place < 0))
-            rest = distinct(found, rare, found.hashes[rare], length=size[rare])
-            rest = pa.ListArray.from_arrays(rest.offsets, pa.StructArray.from_arrays(rest.values.flatten(), names=["word", "n", "length"]))
+            before, word = words_before(rank, found, words), names_of(rank, found)
+            key = pair_keys(before, word, words)
+            place = np.where(key < HASHED, often_index.find(key), -1)
+            score = np.where(before >= 0, to_parent[np.maximum(before, 0)], 0) + score_of[rank] + often_gain[place]
+            # Rarer words are looked up as words, and as the contexts of what comes after them.
+            rare, led, other = np.flatnonzero(~seen), np.flatnonzero(before < 0), np.flatnonzero(place < 0)
+            is_word = np.repeat([1, 0], [len(rare), len(led)])
+            name = np.concatenate([word[rare], before[led]])
+            rest = distinct(found, np.concatenate([rare, led]), name, {"word": name}, n=is_word, after=1 - is_word,
+                            length=np.concatenate([size[rare], np.zeros(len(led), np.int64)]))
             return [pa.array(np.diff(found.first)), pa.array(np.add.reduceat(seen.astype(np.int64), at)),
-                    pa.array(np.add.reduceat(np.where(seen, base_of[rank], 0), at)), pa.array(np.add.reduceat(score, at)),
-                    rest, distinct(found, other, key[other])]
+                    pa.array(np.add.reduceat(np.where(seen, base_of[rank], 0), at)), pa.array(np.add.reduceat(score, at)), rest,
+                    distinct(found, other, key[other], {"context": before[other], "word": word[other]}, n=np.ones(len(other), np.int64))]
 
         return work
 
@@ -316,17 +376,19 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     scored = space.keep(map_text(rows, "text", fields, start).drop("text"), "zstd")
 
     n, times = F.coalesce(F.col("c"), F.lit(0)), F.col("r.n")
-    spelled = F.lit(float(spelling(np.array(0)))) + F.col("r.length") * float(spelling(np.array(1)) - spelling(np.array(0)))
+    # The lengths of a word's places are added up; a context's place has none.
+    spelled = F.lit(float(spelling(np.array(0)))) * times + F.col("r.length") * float(spelling(np.array(1)) - spelling(np.array(0)))
+    chance = (F.col("seats") - discount) / float(STRENGTH + parent.customers) + float(parent.new_word) * F.pow(F.lit(10.0), spelled / times)
+    drawn_from = (STRENGTH + DISCOUNT * F.coalesce("followers", F.lit(0))) / (STRENGTH + n)
     rest = (scored.select("row", F.explode("rest").alias("r"))
-            .join(counts.select(F.col("word").alias("w"), F.col("n").alias("c")), F.col("r.word") == F.col("w"), "left")
+            .join(seated.select(F.col("word").alias("w"), F.col("n").alias("c"), "followers", "seats"), F.col("r.word") == F.col("w"), "left")
             .groupBy("row").agg(
                 F.sum(times * (F.log10(n + 0.5) - float(base_bottom))).alias("more_base"),
-                F.sum(times * F.when(n > 0, F.log10((n - discount) / float(STRENGTH + parent.customers)
-                                                + float(parent.new_word) * F.pow(F.lit(10.0), spelled)))
-                      .otherwise(spelled + float(np.log10(parent.new_word)))).alias("more_score"),
+                F.sum(F.when(times == 0, 0.0).when(n > 0, times * F.log10(chance)).otherwise(spelled + times * float(np.log10(parent.new_word)))
+                      + F.col("r.after") * F.log10(drawn_from)).alias("more_score"),
                 F.sum(F.when(n > 0, times).otherwise(0)).alias("more_seen")))
-    gain = (scored.select("row", F.explode("pairs").alias("p")).select("row", "p.key", F.col("p.n").alias("times"))
-            .join(gained, "key").groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain")))
+    gain = (scored.select("row", F.explode("pairs").alias("p")).select("row", "p.context", "p.word", F.col("p.n").alias("times"))
+            .join(gained, ["context", "word"]).groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain")))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return scored.drop("rest", "pairs").join(rest, "row", "left").join(gain, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", plus("n_seen", "more_seen").cast("long").alias("n_known"),

@@ -44,6 +44,18 @@ def test_the_order_of_ordinary_words_counts(spark, monkeypatch):
         assert right > swapped + 1
 
 
+def test_pairs_of_rare_words_are_learned(spark, monkeypatch):
+    """What follows a word counts however few words every task knows."""
+    monkeypatch.setattr(scoring, "KNOWN_WORDS", 3)
+    pairs = ["red fox", "grey owl", "b elk", "yak a"] * 10
+    training = spark.createDataFrame([(k, f"a a a a b b b {pair}") for k, pair in enumerate(pairs)], "doc_id long, text string")
+    # The last words, or the first, are equally frequent and long; only one of the two pairs has been seen.
+    texts = ["red fox", "red owl", "b elk", "b owl", "yak a", "fox a"]
+    texts = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = [r.score for r in sorted(scoring.score_texts(texts, training).collect())]
+    assert all(seen > other + 0.1 for seen, other in zip(scores[::2], scores[1::2], strict=True)), scores
+
+
 def test_tables_lie_between_one_and_the_customers():
     customers = np.array([0, 1, 2, 500, 100_000])
     tables = scoring.seat(customers, np.full(5, 3.0), np.random.default_rng(0))
