@@ -5,7 +5,7 @@ from itertools import product
 
 import numpy as np
 
-from scanvox.operators.objects import scan_objects
+from scanvox.operators.objects import BLOCK, linked_in_blocks, scan_objects, touching_parts
 from scanvox.plans import scan_points
 
 SCHEMA = "x double, y double, z double, intensity double, classification int"
@@ -39,6 +39,17 @@ def test_objects_match_a_flood_fill(spark):
     assert got == expected
 
 
+def test_only_faces_of_blocks_are_compared_across_tasks(spark):
+    """A wall through two blocks is one part in each, and these touch."""
+    wall = [(3, x, y, 5, 1) for x in range(-BLOCK, BLOCK) for y in range(BLOCK)]
+    voxels = spark.createDataFrame(wall, "classification long, voxel_x int, voxel_y int, voxel_z int, points long")
+    linked = linked_in_blocks(voxels)
+    assert {tuple(r.part) for r in linked.select("part").distinct().collect()} == {(3, -BLOCK, 0, 5), (3, 0, 0, 5)}
+    pairs = touching_parts(linked)
+    assert {frozenset((tuple(r.node), tuple(r.to))) for r in pairs.collect()} == {frozenset({(3, -BLOCK, 0, 5), (3, 0, 0, 5)})}
+    assert pairs.count() < 4 * BLOCK
+
+
 def test_no_points(spark):
     assert scan_objects(spark.createDataFrame([], SCHEMA)).count() == 0
 
