@@ -22,6 +22,20 @@ class HashIndex:
             slot[waiting] = (slot[waiting] + 1) & self.mask
         self.keys[slot] = keys
 
+    def __getstate__(self) -> dict:
+        """Without the free slots, which are most of the index, as every task gets a copy."""
+        taken = np.flatnonzero(self.rows >= 0)
+        slot = np.empty(len(taken), np.int32)
+        slot[self.rows[taken]] = taken
+        return {"shift": self.shift, "mask": self.mask, "slot": slot, "taken": self.keys[slot]}
+
+    def __setstate__(self, state: dict) -> None:
+        self.shift, self.mask = state["shift"], state["mask"]
+        self.rows = np.full(self.mask + 1, -1, np.int32)
+        self.keys = np.zeros(self.mask + 1, np.uint64)
+        self.rows[state["slot"]] = np.arange(len(state["slot"]), dtype=np.int32)
+        self.keys[state["slot"]] = state["taken"]
+
     def _home(self, keys: np.ndarray) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
 

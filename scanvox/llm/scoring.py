@@ -15,6 +15,7 @@ by their hash and are joined, as are the gains of all other pairs that training
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from scanvox.llm.batches import map_text, text_slices
 from scanvox.llm.language import held_out
 from scanvox.llm.lookup import HashIndex
 from scanvox.llm.words import WHITE_SPACE, WordSplitter, mix, text_bytes
+from scanvox.session import brief_shuffles
 from scanvox.sinks.workspace import Workspace
 from scanvox.sources.tables import read_table
 
@@ -38,6 +40,9 @@ KNOWN_PAIRS = 1 << 20
 DISCOUNT, STRENGTH = 0.5, 10.0
 #: Chance that a spelling ends after each byte.
 STOP = 0.125
+#: Shares of the pairs that are looked up one after the other, so that the disk holds the shuffle of one share at a time.
+SHARES = 4
+
 #: Sweeps before the seatings are averaged, and seatings drawn for the average.
 SWEEPS, DRAWS = 3, 4
 
@@ -278,6 +283,11 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     by row.  Without training texts ``base_score`` treats all tokens alike,
     and ``score`` knows only their lengths.
     """
+    with brief_shuffles(documents.sparkSession):
+        return _score_texts(documents, training, id_column, text)
+
+
+def _score_texts(documents: DataFrame, training: DataFrame, id_column: str, text: str) -> DataFrame:
     space = Workspace(documents, "scoring")
     counts = space.keep(word_counts(training, text), "zstd")
     total, kinds, ones, twos = counts.agg(
@@ -326,8 +336,8 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     often_gain = np.append(gain_of(often_n, often_tables, seating.pull[before] * seating.chance[after]), 0)
     # Every task has the pairs of known words that are more frequent than the last of these.
     left = drawn.where(~ranked | (F.col("n") <= int(often_n.min()))) if len(often_n) else drawn
-    gained = with_tables(pairs.where("n = 1").withColumn("tables", F.lit(1.0)).unionByName(left), seated).mapInArrow(
-        gains, "context long, word long, gain float")
+    gained = space.keep(with_tables(pairs.where("n = 1").withColumn("tables", F.lit(1.0)).unionByName(left), seated).mapInArrow(
+        gains, "context long, word long, gain float"), "zstd")
 
     base_bottom = np.log10(total + 0.5 * (kinds + 1))
     listed = lambda *fields: T.ArrayType(T.StructType([T.StructField(n, t) for n, t in fields]))
@@ -387,8 +397,11 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
                 F.sum(F.when(times == 0, 0.0).when(n > 0, times * F.log10(chance)).otherwise(spelled + times * float(np.log10(parent.new_word)))
                       + F.col("r.after") * F.log10(drawn_from)).alias("more_score"),
                 F.sum(F.when(n > 0, times).otherwise(0)).alias("more_seen")))
-    gain = (scored.select("row", F.explode("pairs").alias("p")).select("row", "p.context", "p.word", F.col("p.n").alias("times"))
-            .join(gained, ["context", "word"]).groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain")))
+    wanted = scored.select("row", F.explode("pairs").alias("p")).select("row", "p.context", "p.word", F.col("p.n").alias("times"))
+    share = F.pmod(F.hash("word", "context"), F.lit(SHARES))
+    found = [space.keep(wanted.where(share == k).join(gained.where(share == k), ["context", "word"])
+                        .groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))) for k in range(SHARES)]
+    gain = reduce(DataFrame.unionByName, found).groupBy("row").agg(F.sum("gain").alias("gain"))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return scored.drop("rest", "pairs").join(rest, "row", "left").join(gain, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", plus("n_seen", "more_seen").cast("long").alias("n_known"),

@@ -1,4 +1,6 @@
 import math
+import os
+import pickle
 import re
 import zlib
 from collections import Counter
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from scanvox.llm import scoring
+from scanvox.llm.lookup import HashIndex
 from scanvox.llm.words import WHITE_SPACE, WordSplitter
 from scanvox.sources.tables import read_table
 from tests.llm.reference import lower
@@ -56,6 +59,23 @@ def test_pairs_of_rare_words_are_learned(spark, monkeypatch):
     assert all(seen > other + 0.1 for seen, other in zip(scores[::2], scores[1::2], strict=True)), scores
 
 
+def test_an_index_travels_without_its_free_slots():
+    keys = np.random.default_rng(0).integers(0, 1 << 64, 70_000, np.uint64, endpoint=False)
+    sent = pickle.dumps(HashIndex(keys))
+    assert len(sent) < 13 * len(keys)
+    assert (pickle.loads(sent).find(np.append(keys, keys[:9] + np.uint64(1))) == [*range(len(keys)), *[-1] * 9]).all()
+
+
+def test_shuffles_of_a_step_go_when_it_ends(spark):
+    """Scoring takes many steps; the disk should not hold the shuffles of all of them."""
+    blocks = os.path.dirname(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0])
+    shuffled = lambda: {f for _, _, files in os.walk(blocks) for f in files if f.startswith("shuffle_")}
+    texts = spark.createDataFrame([(k, f"red fox {k} runs") for k in range(30)], "doc_id long, text string")
+    before = shuffled()
+    scoring.score_texts(texts, texts)
+    assert not shuffled() - before
+
+
 def test_tables_lie_between_one_and_the_customers():
     customers = np.array([0, 1, 2, 500, 100_000])
     tables = scoring.seat(customers, np.full(5, 3.0), np.random.default_rng(0))
