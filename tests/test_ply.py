@@ -118,6 +118,21 @@ def test_stored_ply_files(spark, medium):
     assert summary.success == (summary.files > 0 and summary.converted == summary.files)
 
 
+def test_headers_of_any_length_are_found(spark):
+    data = encode(make_rows(5))
+    longer = lambda n: data.replace(b"\n", b"\ncomment " + b"x" * n + b"\n", 1)
+    files = {f"{n}.ply": longer(n) for n in (0, 5_000, 80_000, 1_100_000)}
+    files |= {"spaces.ply": data.replace(b"end_header", b"end_header \r", 1), "none.ply": b"ply\n" + b"x" * 100_000}
+    found = {r.path: (r.ok, r.vertices, r.error) for r in ply.file_status(files_df(spark, files)).collect()}
+    assert found.pop("none.ply") == (False, None, "header has no end_header line")
+    assert set(found.values()) == {(True, 5, None)} and len(found) == 5
+
+
+def test_tasks_that_cut_files_use_one_python_worker_each(spark):
+    parts = ply.ScanFiles(files_df(spark, {"a.ply": encode(make_rows(5))})).parts()
+    assert parts._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+
+
 @pytest.mark.parametrize("fmt", ["binary_little_endian", "binary_big_endian", "ascii"])
 def test_large_files_of_every_kind_use_many_parts(spark, fmt, monkeypatch):
     # A made-up mesh: vertices with a list between other properties, then faces of three to five corners.
