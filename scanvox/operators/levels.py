@@ -15,6 +15,8 @@ EDGE = 64.0
 LAST = 9
 #: Levels chosen cube by cube over all candidates; from here on the cubes are small enough for one task each.
 COARSE = 3
+#: Candidates that one task puts in levels; it sorts them once per level.
+TASK_ROWS = 1 << 17
 
 KEY = ["source_file", "vertex_index"]
 CUBE = ["cube_x", "cube_y", "cube_z"]
@@ -37,14 +39,16 @@ def chosen_points(space: Workspace, points: DataFrame) -> DataFrame:
     order = [F.xxhash64(*KEY), *KEY]
     first = F.row_number().over(Window.partitionBy(*cube(LAST - 1)).orderBy(*order))
     left = space.keep(points.select(*KEY, *"xyz", first.alias("place")).where(F.col("place") <= LAST).drop("place"))
-    found = []
+    candidates, found = left.count(), []
     for level in range(COARSE):
         shown = space.keep(left.groupBy(*cube(level)).agg(F.min(F.struct(order[0].alias("hash"), *KEY)).alias("first"))
                            .select("first.source_file", "first.vertex_index", F.lit(level).alias("level")))
         left = left.join(shown, KEY, "left_anti")
         found.append(shown)
-    # All smaller cubes lie within one of these, so that one shuffle serves the remaining levels.
-    left = left.select("*", *[c.alias(f"in_{n}") for c, n in zip(cube(COARSE), CUBE)]).repartition(*[f"in_{n}" for n in CUBE])
+    # All smaller cubes lie within one of these, so that one shuffle serves the remaining levels.  The number of tasks
+    # follows that of the candidates, as Spark sizes tasks by what they read and not by the sorts they hold.
+    left = left.select("*", *[c.alias(f"in_{n}") for c, n in zip(cube(COARSE), CUBE)]).repartition(
+        candidates // TASK_ROWS + 1, *[f"in_{n}" for n in CUBE])
     left = left.withColumn("level", F.lit(None).cast("int"))
     for level in range(COARSE, LAST):
         # Points that are already shown come last.

@@ -11,6 +11,7 @@ from scanvox.operators import frames, labels, levels, terrain
 from scanvox.operators.class_model import predict_classes
 from scanvox.plans import surveys
 from scanvox.sinks.ply import write_ply_files
+from scanvox.sinks.workspace import Workspace
 
 POINTS = "source_file string, vertex_index bigint, x double, y double, z double, classification int"
 
@@ -67,6 +68,15 @@ def test_levels(spark, tmp_path):
     assert {r.vertex_index for r in part.collect()} == {r.vertex_index for r in found if r.level == 9 and min(r.x, r.y, r.z) >= 4 and max(r.x, r.y, r.z) <= 6}
 
 
+def test_tasks_that_choose_points_grow_in_number(spark, monkeypatch):
+    points = spark.createDataFrame(cloud(), POINTS)
+    whole = {(r.vertex_index, r.level) for r in levels.with_levels(points).collect()}
+    monkeypatch.setattr(levels, "TASK_ROWS", 10)
+    chosen = levels.chosen_points(Workspace(points, "levels"), points)
+    assert chosen.rdd.getNumPartitions() > 20
+    assert {(r.vertex_index, r.level) for r in chosen.collect()} == {(k, level) for k, level in whole if level < 9}
+
+
 def test_written_files(spark, tmp_path):
     schema = POINTS + ", intensity float, red smallint, green smallint, blue smallint"
     rows = [("a b/é=1.ply", 7, 0.1, -1e-7, 1e22, 3, 0.1, 300, None, 2), ("a b/é=1.ply", 2, 1.0, 2.0, 3.0, 4, None, 1, None, None),
