@@ -311,12 +311,14 @@ def _score_texts(documents: DataFrame, training: DataFrame, id_column: str, text
         drawn = space.keep(drawn, "zstd") if sweep == SWEEPS else drawn
         followers, seats = of_known(shared_tables(drawn), words)
         seating = Seating.of(customers - followers[:-1], known_n - seats[:len(known)], length, Parent.of(total - seats.sum(), kinds, discount))
+    space.forget(repeated)
     parent = seating.parent
     shared = shared_tables(drawn).where("name < 0").groupBy(F.col("name").alias("word")).agg(
         F.sum("followers").alias("f"), F.sum("seats").alias("s"))
     seated = space.keep(counts.join(shared, "word", "left").select(
         "word", "length", "n", (F.col("n") - F.coalesce("f", F.lit(0))).alias("followers"),
         (F.col("n") - F.coalesce("s", F.lit(0))).alias("seats")), "zstd")
+    space.forget(counts)
     to_parent = np.log10(seating.pull / (STRENGTH + customers))
 
     def gain_of(n, tables, weight):
@@ -338,6 +340,7 @@ def _score_texts(documents: DataFrame, training: DataFrame, id_column: str, text
     left = drawn.where(~ranked | (F.col("n") <= int(often_n.min()))) if len(often_n) else drawn
     gained = space.keep(with_tables(pairs.where("n = 1").withColumn("tables", F.lit(1.0)).unionByName(left), seated).mapInArrow(
         gains, "context long, word long, gain float"), "zstd")
+    space.forget(pairs, drawn)
 
     base_bottom = np.log10(total + 0.5 * (kinds + 1))
     listed = lambda *fields: T.ArrayType(T.StructType([T.StructField(n, t) for n, t in fields]))
@@ -401,6 +404,7 @@ def _score_texts(documents: DataFrame, training: DataFrame, id_column: str, text
     share = F.pmod(F.hash("word", "context"), F.lit(SHARES))
     found = [space.keep(wanted.where(share == k).join(gained.where(share == k), ["context", "word"])
                         .groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))) for k in range(SHARES)]
+    space.forget(gained)
     gain = reduce(DataFrame.unionByName, found).groupBy("row").agg(F.sum("gain").alias("gain"))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return scored.drop("rest", "pairs").join(rest, "row", "left").join(gain, "row", "left").select(
